@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolake.operators import analytics, marts
+from cargolake.operators import analytics, marts, model, network, sketches
 from cargolake.plans.published import published
 
 
@@ -162,3 +162,47 @@ def orphan_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
         wh.dimension("dim_product"),
         wh.dimension("dim_carrier"),
     )
+
+
+# -- ports as a graph --------------------------------------------------------------
+
+
+def port_network_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ports grouped into connected networks by the routes shipped between them."""
+    return network.connected_components(network.port_links(published(spark, raw_dir).fact()))
+
+
+def port_hop_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fewest shipped legs from the busiest origin port to every port it reaches."""
+    fact = published(spark, raw_dir).fact()
+    hub = network.busiest_origin(fact)
+    if hub is None:
+        return spark.createDataFrame([], "port string, hub string, hops int")
+    return network.hop_distances(network.port_links(fact), hub)
+
+
+# -- sketches ----------------------------------------------------------------------
+
+
+def approx_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers(_base(spark, raw_dir))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_customers(_base(spark, raw_dir))
+
+
+def approx_freight_cost_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_cost_quantiles(published(spark, raw_dir).fact())
+
+
+def approx_top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_top_customers(_base(spark, raw_dir))
+
+
+# -- model -------------------------------------------------------------------------
+
+
+def freight_cost_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out error of a freight cost model trained on the wide shipment table."""
+    return model.freight_cost_model(_base(spark, raw_dir))

@@ -113,40 +113,59 @@ class FreightWarehouse:
 
     # -- silver --------------------------------------------------------------
 
-    def load_fact(self, raw_shipments: DataFrame) -> LoadReport:
+    def load_fact(
+        self, raw_shipments: DataFrame, incremental: bool = True, load_id: str | None = None
+    ) -> LoadReport:
         """Clean the new raw shipments, keep the newest version per id, upsert the fact.
 
-        Every row that loses deduplication, whether a superseded fact row or an
-        older or repeated incoming row, is appended to the audit once, before
-        the fact is written. A retry after the audit write finds the audited
-        rows of its own load and does not append them again.
+        With ``incremental`` only rows newer than the fact's newest load are
+        read. Rows already stored (in the fact, or audited by this same load)
+        are skipped, so a replayed load changes nothing. Every row that loses
+        deduplication, whether a superseded fact row or an older or repeated
+        incoming row, is appended to the audit once, before the fact is written.
         """
-        mark = self._loaded_through(FACT)
+        exists = self.store.exists(FACT)
+        mark = self._loaded_through(FACT) if exists and incremental else None
         incoming = self._after(clean_shipments(raw_shipments), mark)
-        if incoming.isEmpty():
-            self.store.create_if_absent(AUDIT, incoming.withColumn(LOAD_MARK, F.col("ingestion_time")))
-            return LoadReport(FACT, 0, False)
-        this_load = incoming.agg(F.max("ingestion_time")).first()[0]
-
-        winners, losers = split_versions(incoming, "shipment_id")
-        if mark is None:
-            new_fact = winners
-        else:
-            fact = self.fact()
-            replaced = touched(fact, winners, ["shipment_id"])
-            merged_winners, superseded = split_versions(
-                replaced.unionByName(winners), "shipment_id"
-            )
-            new_fact = untouched(fact, winners, ["shipment_id"]).unionByName(merged_winners)
-            losers = losers.unionByName(superseded)
-
-        losers = losers.withColumn(LOAD_MARK, F.lit(this_load).cast("timestamp"))
+        if load_id is None:
+            newest = incoming.agg(F.max("ingestion_time")).first()[0]
+            load_id = "none" if newest is None else newest.isoformat()
+        audited_here = None
         if self.store.exists(AUDIT):
-            already = self.store.read(AUDIT).filter(F.col(LOAD_MARK) == F.lit(this_load))
-            losers = losers.join(already.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
-        self.store.append(AUDIT, losers)
-        self.store.overwrite(FACT, new_fact.select(*FACT_COLUMNS))
-        return LoadReport(FACT, -1, True)
+            audited_here = self.store.read(AUDIT).filter(F.col(LOAD_MARK) == F.lit(load_id))
+        fact = self.fact() if exists else None
+        if fact is not None:
+            known = touched(fact, incoming, ["shipment_id"]).select(*ROW_IDENTITY)
+            if audited_here is not None:
+                known = known.unionByName(audited_here.select(*ROW_IDENTITY))
+            incoming = incoming.join(known, ROW_IDENTITY, "left_anti")
+        incoming = incoming.persist()
+        try:
+            if incoming.isEmpty():
+                empty = incoming.withColumn(LOAD_MARK, F.lit(load_id))
+                self.store.create_if_absent(AUDIT, empty)
+                self.store.create_if_absent(FACT, incoming.select(*FACT_COLUMNS))
+                return LoadReport(FACT, 0, False)
+
+            winners, losers = split_versions(incoming, "shipment_id")
+            if fact is None:
+                new_fact = winners
+            else:
+                replaced = touched(fact, winners, ["shipment_id"])
+                merged_winners, superseded = split_versions(
+                    replaced.unionByName(winners), "shipment_id"
+                )
+                new_fact = untouched(fact, winners, ["shipment_id"]).unionByName(merged_winners)
+                losers = losers.unionByName(superseded)
+
+            losers = losers.withColumn(LOAD_MARK, F.lit(load_id))
+            if audited_here is not None:
+                losers = losers.join(audited_here.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
+            self.store.append(AUDIT, losers)
+            self.store.overwrite(FACT, new_fact.select(*FACT_COLUMNS))
+            return LoadReport(FACT, -1, True)
+        finally:
+            incoming.unpersist()
 
     def load_dimension(self, name: str, raw: DataFrame) -> LoadReport:
         """Type-1 load: the newest version per cleaned key replaces the stored row whole."""
