@@ -10,7 +10,7 @@ being sent whole to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Arrival order, most significant first; the highest tuple is the newest version.
@@ -70,41 +70,25 @@ def split_versions(
     key: str,
     order: list[str] = ARRIVAL_ORDER,
     identity: list[str] = ROW_IDENTITY,
+    cached: list[DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Winners (one newest row per key) and losers (every other row, repeats included).
 
     Losers are found with an anti-join on the row identity, which is nearly
     unique, so the join does not skew on a hot key. Of several exact repeats of
-    the winning line, one wins and the others lose.
+    the winning line, one wins and the others lose. When ``cached`` is a list,
+    the folded versions and the winners are persisted for reuse by both
+    results and appended to it, for the caller to unpersist.
     """
     versions = collapse_copies(df)
+    if cached is not None:
+        versions = versions.persist()
+        cached.append(versions)
     winners = latest_per_key(versions, key, order)
+    if cached is not None:
+        winners = winners.persist()
+        cached.append(winners)
     superseded = versions.join(winners.select(*identity), identity, "left_anti")
     repeated_winner = winners.filter(F.col(COPIES) > 1).withColumn(COPIES, F.col(COPIES) - 1)
     losers = expand_copies(superseded.unionByName(repeated_winner))
     return winners.drop(COPIES), losers.select(*df.columns)
-
-
-def arrival_desc(order: list[str] = ARRIVAL_ORDER) -> list[Column]:
-    return [F.col(c).desc() for c in order]
-
-
-def rank_versions(df: DataFrame, key: str, order: list[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Every row with ``version_rank`` (1 = newest, no gaps) and ``versions`` (rows of its key).
-
-    Exact repeats are folded before the window and expanded afterwards, taking
-    consecutive ranks.
-    """
-    versions = collapse_copies(df)
-    by_key = Window.partitionBy(key)
-    newer_first = by_key.orderBy(*arrival_desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = versions.withColumn(
-        "_before", F.coalesce(F.sum(COPIES).over(newer_first), F.lit(0))
-    ).withColumn("versions", F.sum(COPIES).over(by_key))
-    return ranked.select(
-        *df.columns,
-        "versions",
-        F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col(COPIES))).alias(
-            "version_rank"
-        ),
-    ).withColumn("version_rank", F.col("version_rank").cast("int"))

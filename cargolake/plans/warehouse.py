@@ -140,6 +140,7 @@ class FreightWarehouse:
                 known = known.unionByName(audited_here.select(*ROW_IDENTITY))
             incoming = incoming.join(known, ROW_IDENTITY, "left_anti")
         incoming = incoming.persist()
+        cached = [incoming]
         try:
             if incoming.isEmpty():
                 empty = incoming.withColumn(LOAD_MARK, F.lit(load_id))
@@ -147,7 +148,7 @@ class FreightWarehouse:
                 self.store.create_if_absent(FACT, incoming.select(*FACT_COLUMNS))
                 return LoadReport(FACT, 0, False)
 
-            winners, losers = split_versions(incoming, "shipment_id")
+            winners, losers = split_versions(incoming, "shipment_id", cached=cached)
             if fact is None:
                 new_fact = winners
             else:
@@ -165,7 +166,8 @@ class FreightWarehouse:
             self.store.overwrite(FACT, new_fact.select(*FACT_COLUMNS))
             return LoadReport(FACT, -1, True)
         finally:
-            incoming.unpersist()
+            for frame in cached:
+                frame.unpersist()
 
     def load_dimension(self, name: str, raw: DataFrame) -> LoadReport:
         """Type-1 load: the newest version per cleaned key replaces the stored row whole."""

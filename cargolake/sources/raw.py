@@ -12,6 +12,20 @@ CARRIER_ROWS = "carrier_rows"
 LANDING_FILES = "landing_files"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    A table stored as a few large row groups is scanned by as many tasks, which
+    leaves most cores idle during cleaning and map-side aggregation. Such a
+    scan is redistributed round-robin; a table with enough splits (any large
+    table) is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table of a folder of Parquet datasets."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return balanced(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
