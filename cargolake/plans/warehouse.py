@@ -119,8 +119,9 @@ class FreightWarehouse:
         """Clean the new raw shipments, keep the newest version per id, upsert the fact.
 
         With ``incremental`` only rows newer than the fact's newest load are
-        read. Rows already stored for the same ids (in the fact or the audit)
-        are skipped, so a replayed or re-delivered load changes nothing. Every row that loses
+        read. Rows stored for the same ids by earlier loads are skipped, and a
+        retried load does not audit a row twice, so a replayed or re-delivered
+        load changes nothing. Every row that loses
         deduplication, whether a superseded fact row or an older or repeated
         incoming row, is appended to the audit once, before the fact is written.
         """
@@ -132,12 +133,16 @@ class FreightWarehouse:
             load_id = "none" if newest is None else newest.isoformat()
         fact = self.fact() if exists else None
         audit = self.store.read(AUDIT) if self.store.exists(AUDIT) else None
-        # Rows already stored for these keys (in the fact, or audited by any load) are skipped.
+        # Rows stored for these ids by earlier loads (in the fact or the audit) are skipped.
+        # Rows this same load already audited (a retry) are not audited again; copies of
+        # one line can be audited by different loads, so the two checks stay apart.
         audited = None if audit is None else touched(audit, incoming, ["shipment_id"])
+        audited_here = None if audited is None else audited.filter(F.col(LOAD_MARK) == F.lit(load_id))
         if fact is not None:
             known = touched(fact, incoming, ["shipment_id"]).select(*ROW_IDENTITY)
             if audited is not None:
-                known = known.unionByName(audited.select(*ROW_IDENTITY))
+                earlier = audited.filter(F.col(LOAD_MARK) != F.lit(load_id))
+                known = known.unionByName(earlier.select(*ROW_IDENTITY))
             incoming = incoming.join(known, ROW_IDENTITY, "left_anti")
         incoming = incoming.persist()
         cached = [incoming]
@@ -160,8 +165,8 @@ class FreightWarehouse:
                 losers = losers.unionByName(superseded)
 
             losers = losers.withColumn(LOAD_MARK, F.lit(load_id))
-            if audited is not None:
-                losers = losers.join(audited.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
+            if audited_here is not None:
+                losers = losers.join(audited_here.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
             self.store.append(AUDIT, losers)
             self.store.overwrite(FACT, new_fact.select(*FACT_COLUMNS))
             return LoadReport(FACT, -1, True)
