@@ -284,6 +284,312 @@ SELECT g::DATE AS missing_date
 FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS g FROM d)
 WHERE g::DATE NOT IN (SELECT day FROM d)"""
 
+
+_MONEY_SUM = "round(sum(freight_cost_usd::DECIMAL(38,6)), 2)::DOUBLE"
+_EXACT = "sum(freight_cost_usd::DECIMAL(38,6))"
+_ARRIVAL_ASC = "ingestion_time, file_modified, source_file, line_no"
+
+
+def _usable(x: str) -> str:
+    return f"coalesce(isfinite({x}) AND {x} > 0, false)"
+
+
+AMBIGUOUS_SHIPMENT_DATES_SQL = """
+WITH t AS (
+    SELECT trim(shipment_date, ' ') AS raw_text FROM shipment_rows
+    WHERE regexp_full_match(trim(shipment_date, ' '), '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+)
+SELECT raw_text, strptime(raw_text, '%m-%d-%Y') AS parsed_as, strptime(raw_text, '%d-%m-%Y') AS alternative,
+       count(*) AS rows
+FROM t
+WHERE substr(raw_text, 1, 2)::INT BETWEEN 1 AND 12 AND substr(raw_text, 4, 2)::INT BETWEEN 1 AND 12
+  AND substr(raw_text, 1, 2)::INT <> substr(raw_text, 4, 2)::INT
+GROUP BY raw_text"""
+
+
+def _profile_column(table: str, column: str, invalid: str | None, cleaned: str | None) -> str:
+    v = f"{column}"
+    bad = "0" if invalid is None else (
+        f"sum(CASE WHEN {v} IS NOT NULL AND trim({v}, ' ') <> '' AND ({invalid}) THEN 1 ELSE 0 END)"
+    )
+    distinct = f"count(DISTINCT {v})" if cleaned is None else f"count(DISTINCT CASE WHEN {v} IS NOT NULL THEN {cleaned} END)"
+    return f"""SELECT '{column}' AS column_name, count(*) AS total_rows,
+        count(*) FILTER (WHERE {v} IS NULL) AS null_count,
+        count(*) FILTER (WHERE {v} IS NOT NULL AND trim({v}, ' ') = '') AS blank_count,
+        ({bad})::BIGINT AS invalid_count, {distinct} AS {'distinct_values' if cleaned is None else 'distinct_cleaned'},
+        '{table}' AS table_name
+    FROM {table}"""
+
+
+_SHIPMENT_INVALID = {
+    "shipment_mode": f"{_code('shipment_mode')} NOT IN ('SEA', 'AIR')",
+    "shipment_status": f"{_code('shipment_status')} NOT IN ('DELIVERED', 'IN_TRANSIT')",
+    "shipment_date": f"{_date('shipment_date')} IS NULL",
+    "freight_cost_usd": f"NOT {_usable(_amount('freight_cost_usd'))}",
+}
+_SHIPMENT_COLUMNS = [
+    "shipment_id", "customer_id", "product_id", "carrier_id", "origin_port", "destination_port",
+    "shipment_mode", "shipment_status", "shipment_date", "freight_cost_usd",
+]
+
+SHIPMENT_QUALITY_REPORT_SQL = "SELECT * EXCLUDE (table_name) FROM (" + " UNION ALL ".join(
+    _profile_column("shipment_rows", c, _SHIPMENT_INVALID.get(c), None) for c in _SHIPMENT_COLUMNS
+) + ")"
+
+_DIMENSION_CLEANING = {
+    "customer_rows": {
+        "customer_id": _code("customer_id"), "customer_name": _name("customer_name"),
+        "country": _code("country"), "city": _name("city"), "tier": "tier",
+    },
+    "product_rows": {
+        "product_id": _code("product_id"), "product_name": _name("product_name"),
+        "category": _code("category"), "weight_kg": _positive(_amount("weight_kg")),
+    },
+    "carrier_rows": {
+        "carrier_id": _code("carrier_id"), "carrier_name": _name("carrier_name"),
+        "carrier_type": _code("carrier_type"), "country": _code("country"),
+    },
+}
+
+DIMENSION_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    _profile_column(
+        table, column, f"NOT {_usable(_amount('weight_kg'))}" if column == "weight_kg" else None, cleaned
+    )
+    for table, columns in _DIMENSION_CLEANING.items()
+    for column, cleaned in columns.items()
+)
+
+QUARANTINE_INVALID_SHIPMENTS_SQL = f"""
+WITH r AS (
+    SELECT source_file, line_no, ingestion_time, shipment_id,
+        list_filter([
+            CASE WHEN shipment_id IS NULL OR trim(shipment_id, ' ') = '' THEN 'missing_id' END,
+            CASE WHEN {_date('shipment_date')} IS NULL THEN 'bad_date' END,
+            CASE WHEN NOT {_usable(_amount('freight_cost_usd'))} THEN 'bad_cost' END,
+            CASE WHEN _rescued_data IS NOT NULL THEN 'malformed_line' END
+        ], lambda x: x IS NOT NULL) AS reasons
+    FROM shipment_rows
+)
+SELECT source_file, line_no, arg_max(shipment_id, ingestion_time) AS shipment_id,
+       arg_max(reasons, ingestion_time) AS reasons
+FROM r WHERE len(reasons) > 0 GROUP BY source_file, line_no"""
+
+CUSTOMER_VERSION_CONFLICTS_SQL = f"""
+SELECT {_code('customer_id')} AS customer_id, count(*) AS versions, count(DISTINCT customer_id) AS id_spellings,
+       count(DISTINCT {_name('customer_name')}) AS names, count(DISTINCT {_code('country')}) AS countries,
+       count(DISTINCT {_name('city')}) AS cities
+FROM customer_rows WHERE customer_id IS NOT NULL
+GROUP BY 1
+HAVING count(DISTINCT customer_id) > 1 OR count(DISTINCT {_name('customer_name')}) > 1
+    OR count(DISTINCT {_code('country')}) > 1 OR count(DISTINCT {_name('city')}) > 1"""
+
+LATE_ARRIVING_SHIPMENTS_SQL = f"""WITH {_CLEAN},
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY {_ARRIVAL_ASC}) AS rn
+        FROM clean WHERE shipment_id IS NOT NULL
+    ) WHERE rn = 1
+),
+g AS (SELECT ingestion_time::DATE AS load_date, date_diff('day', shipment_date::DATE, ingestion_time::DATE) AS gap FROM firsts)
+SELECT load_date, count(*) AS first_arrivals, count(*) FILTER (WHERE gap > 30) AS late_arrivals,
+       max(gap)::INTEGER AS max_days_late
+FROM g GROUP BY 1"""
+
+SHIPMENT_DUPLICATES_AUDIT_SQL = f"WITH {_FACT} SELECT * EXCLUDE (rn) FROM ranked WHERE rn > 1"
+
+RECONCILE_BRONZE_FACT_AUDIT_SQL = f"""WITH {_FACT}
+SELECT source_file, count(*) AS raw_rows, count(*) FILTER (WHERE rn = 1) AS fact_rows,
+       count(*) FILTER (WHERE rn > 1) AS audit_rows
+FROM ranked GROUP BY 1"""
+
+STREAM_RAW_DAILY_VOLUME_SQL = f"""WITH {_CLEAN}
+SELECT shipment_date, count(*) AS raw_rows, {_MONEY_SUM} AS raw_cost, count(DISTINCT source_file) AS distinct_files
+FROM clean GROUP BY 1"""
+
+STREAM_FIRST_SEEN_SHIPMENTS_SQL = f"""WITH {_CLEAN}
+SELECT shipment_id, customer_id, shipment_status, shipment_date, freight_cost_usd, ingestion_time, source_file, line_no
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY {_ARRIVAL_ASC}) AS rn
+    FROM clean WHERE shipment_id IS NOT NULL
+) WHERE rn = 1"""
+
+STREAM_EVENT_TIME_WINDOWS_SQL = f"""WITH {_CLEAN},
+d AS (SELECT * FROM clean WHERE shipment_date IS NOT NULL),
+loads AS (SELECT ingestion_time, max(shipment_date) AS latest FROM d GROUP BY 1),
+marks AS (
+    SELECT ingestion_time,
+           max(latest) OVER (ORDER BY ingestion_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 30 DAY AS wm
+    FROM loads
+),
+kept AS (
+    SELECT d.* FROM d JOIN marks USING (ingestion_time)
+    WHERE marks.wm IS NULL OR d.shipment_date + INTERVAL 1 DAY > marks.wm
+)
+SELECT date_trunc('day', shipment_date) AS window_start, date_trunc('day', shipment_date) + INTERVAL 1 DAY AS window_end,
+       count(*) AS rows, {_MONEY_SUM} AS cost
+FROM kept GROUP BY 1, 2"""
+
+TOP_ROUTES_BY_REVENUE_SQL = f"""WITH {_BASE},
+r AS (SELECT origin_port, destination_port, {_MONEY_SUM} AS total_cost, count(*) AS shipments FROM base GROUP BY 1, 2),
+k AS (SELECT *, rank() OVER (ORDER BY total_cost DESC)::INTEGER AS revenue_rank FROM r)
+SELECT * FROM k WHERE revenue_rank <= 10"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""WITH {_BASE},
+c AS (
+    SELECT customer_id, max(customer_name) AS customer_name, max(customer_country) AS customer_country,
+           count(*) AS shipments, {_MONEY_SUM} AS revenue
+    FROM base GROUP BY 1
+),
+k AS (SELECT *, rank() OVER (ORDER BY revenue DESC)::INTEGER AS revenue_rank FROM c)
+SELECT * FROM k WHERE revenue_rank <= 20"""
+
+CUSTOMER_RANK_IN_COUNTRY_SQL = f"""WITH {_BASE},
+c AS (SELECT customer_id, customer_country, {_EXACT} AS r FROM base GROUP BY 1, 2)
+SELECT customer_id, customer_country, round(r, 2)::DOUBLE AS revenue,
+       rank() OVER (PARTITION BY customer_country ORDER BY round(r, 2) DESC)::INTEGER AS country_rank,
+       CASE WHEN sum(r) OVER (PARTITION BY customer_country) <> 0
+            THEN r::DOUBLE / (sum(r) OVER (PARTITION BY customer_country))::DOUBLE END AS country_share
+FROM c"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = f"""WITH {_BASE},
+d AS (SELECT shipment_date, {_EXACT} AS r, count(*) AS n FROM base WHERE shipment_date IS NOT NULL GROUP BY 1)
+SELECT shipment_date, round(r, 2)::DOUBLE AS daily_revenue,
+       round(sum(r) OVER (ORDER BY shipment_date ROWS UNBOUNDED PRECEDING), 2)::DOUBLE AS running_revenue,
+       (sum(n) OVER (ORDER BY shipment_date ROWS UNBOUNDED PRECEDING))::BIGINT AS running_shipments
+FROM d"""
+
+DAILY_SHIPMENTS_MOVING_AVERAGE_SQL = f"""WITH {_BASE},
+d AS (
+    SELECT shipment_date, count(*) AS shipments, {_DELIVERED} AS dl
+    FROM base WHERE shipment_date IS NOT NULL GROUP BY 1
+)
+SELECT shipment_date, shipments, sum(shipments) OVER w / 7.0 AS avg_7d, (sum(dl) OVER w)::BIGINT AS delivered_7d
+FROM d WINDOW w AS (ORDER BY shipment_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""WITH {_BASE},
+m AS (
+    SELECT date_trunc('month', shipment_date)::DATE AS month, round({_EXACT}, 2) AS rev
+    FROM base WHERE shipment_date IS NOT NULL GROUP BY 1
+)
+SELECT a.month, a.rev::DOUBLE AS revenue, b.rev::DOUBLE AS prev_revenue,
+       CASE WHEN b.rev <> 0 THEN round((a.rev - b.rev) * 100 / b.rev, 2)::DOUBLE END AS growth_pct
+FROM m a LEFT JOIN m b ON b.month = (a.month - INTERVAL 1 MONTH)::DATE"""
+
+REVENUE_ROLLUP_COUNTRY_CATEGORY_SQL = f"""WITH {_BASE}
+SELECT customer_country, category,
+       (CASE grouping(customer_country, category) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END)::INTEGER AS grouping_level,
+       count(*) AS shipments, {_MONEY_SUM} AS revenue
+FROM base GROUP BY ROLLUP (customer_country, category)"""
+
+NEW_CUSTOMERS_BY_MONTH_SQL = f"""WITH {_BASE},
+f AS (SELECT customer_id, min(shipment_date) AS first FROM base WHERE shipment_date IS NOT NULL GROUP BY 1)
+SELECT date_trunc('month', first)::DATE AS month, count(*) AS new_customers FROM f GROUP BY 1"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""WITH {_BASE},
+a AS (SELECT DISTINCT customer_id, date_trunc('month', shipment_date)::DATE AS month FROM base WHERE shipment_date IS NOT NULL)
+SELECT a.month, count(*) AS active_customers, count(b.customer_id) AS retained_customers
+FROM a LEFT JOIN a b ON b.customer_id = a.customer_id AND b.month = (a.month - INTERVAL 1 MONTH)::DATE
+GROUP BY 1"""
+
+COST_PER_KG_BY_CATEGORY_SQL = f"""WITH {_BASE}
+SELECT category, count(*) AS shipments, {_MONEY_SUM} AS total_cost,
+       sum(weight_kg::DECIMAL(38,6))::DOUBLE AS total_weight,
+       {_EXACT}::DOUBLE / sum(weight_kg::DECIMAL(38,6))::DOUBLE AS cost_per_kg
+FROM base WHERE weight_kg > 0 GROUP BY 1"""
+
+CARRIER_MODE_SUMMARY_SQL = f"""WITH {_BASE}
+SELECT carrier_id, carrier_name, shipment_mode, count(*) AS shipments, {_MONEY_SUM} AS total_cost,
+       {_DELIVERED} / count(*) AS delivered_share, {_IN_TRANSIT} AS in_transit
+FROM base GROUP BY 1, 2, 3"""
+
+CUSTOMER_REVENUE_CONCENTRATION_SQL = f"""WITH {_BASE},
+c AS (SELECT customer_id, {_EXACT} AS r FROM base GROUP BY 1),
+o AS (SELECT *, row_number() OVER (ORDER BY r DESC, customer_id ASC) AS i, count(*) OVER () AS n FROM c),
+d AS (SELECT ceil(10 * i / n)::INTEGER AS decile, count(*) AS customers, sum(r) AS r FROM o GROUP BY 1)
+SELECT decile, customers, round(r, 2)::DOUBLE AS revenue,
+       CASE WHEN sum(r) OVER () <> 0 THEN r::DOUBLE / (sum(r) OVER ())::DOUBLE END AS revenue_share
+FROM d"""
+
+CARRIER_SHARE_BY_ROUTE_SQL = f"""WITH {_BASE},
+c AS (SELECT origin_port, destination_port, carrier_id, count(*) AS shipments FROM base GROUP BY 1, 2, 3)
+SELECT origin_port, destination_port, carrier_id, shipments,
+       shipments / sum(shipments) OVER (PARTITION BY origin_port, destination_port) AS route_share,
+       rank() OVER (PARTITION BY origin_port, destination_port ORDER BY shipments DESC)::INTEGER AS route_rank
+FROM c"""
+
+PRODUCT_CATEGORY_MIX_BY_COUNTRY_SQL = f"""WITH {_BASE},
+c AS (SELECT customer_country, category, count(*) AS shipments FROM base GROUP BY 1, 2)
+SELECT customer_country, category, shipments,
+       shipments / sum(shipments) OVER (PARTITION BY customer_country) AS country_share
+FROM c"""
+
+UNKNOWN_REFERENCE_SHARE_BY_DAY_SQL = f"""WITH {_BASE}
+SELECT shipment_date, count(*) AS shipments,
+       count(*) FILTER (WHERE customer_name = 'Unknown') AS unknown_customer,
+       count(*) FILTER (WHERE product_name = 'Unknown') AS unknown_product,
+       count(*) FILTER (WHERE carrier_name = 'Unknown') AS unknown_carrier,
+       count(*) FILTER (WHERE customer_name = 'Unknown' OR product_name = 'Unknown' OR carrier_name = 'Unknown')
+           / count(*) AS unknown_share
+FROM base GROUP BY 1"""
+
+_ROUTE_MATCH = (
+    "{a}.origin_port IS NOT DISTINCT FROM {b}.origin_port AND "
+    "{a}.destination_port IS NOT DISTINCT FROM {b}.destination_port AND {a}.shipment_mode = {b}.shipment_mode"
+)
+
+FREIGHT_COST_OUTLIERS_SQL = f"""WITH {_FACT},
+p AS (SELECT * FROM fact WHERE freight_cost_usd > 0),
+m AS (SELECT origin_port, destination_port, shipment_mode, median(freight_cost_usd) AS med FROM p GROUP BY ALL),
+j AS (SELECT p.*, m.med FROM p JOIN m ON {_ROUTE_MATCH.format(a='p', b='m')}),
+d AS (SELECT origin_port, destination_port, shipment_mode, median(abs(freight_cost_usd - med)) AS mad FROM j GROUP BY ALL),
+s AS (
+    SELECT j.*, (j.freight_cost_usd - j.med) / (1.4826 * d.mad) AS z
+    FROM j JOIN d ON {_ROUTE_MATCH.format(a='j', b='d')} WHERE d.mad > 0
+)
+SELECT shipment_id, origin_port, destination_port, shipment_mode, freight_cost_usd, med AS route_median, z AS robust_z
+FROM s WHERE abs(z) > 3.5"""
+
+ORPHAN_SHIPMENTS_SQL = f"""WITH {_BASE},
+flags AS (
+    SELECT f.shipment_id, f.customer_id, f.product_id, f.carrier_id,
+           NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_id = f.customer_id) AS missing_customer,
+           NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_id = f.product_id) AS missing_product,
+           NOT EXISTS (SELECT 1 FROM dim_carrier d WHERE d.carrier_id = f.carrier_id) AS missing_carrier
+    FROM fact f
+)
+SELECT * FROM flags WHERE missing_customer OR missing_product OR missing_carrier"""
+
+
+def _filled(table: str, key: str, fillable: list[str], name: str) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in fillable)
+    return f"""SELECT '{name}' AS dimension, (SELECT count(*) FROM {table}) AS raw_rows, count(*) AS dim_rows,
+        count(*) FILTER (WHERE {nulls}) AS unknown_filled
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY {_code(key)} ORDER BY {_ARRIVAL_DESC}) AS rn FROM {table}
+    ) WHERE rn = 1"""
+
+
+LOAD_ALL_DIMENSIONS_SQL = " UNION ALL ".join(
+    [
+        _filled("customer_rows", "customer_id", ["customer_name", "country", "city"], "dim_customer"),
+        _filled("product_rows", "product_id", ["category"], "dim_product"),
+        _filled("carrier_rows", "carrier_id", ["carrier_name", "carrier_type", "country"], "dim_carrier"),
+    ]
+)
+
+PUBLISH_GOLD_TABLES_SQL = f"""WITH {_BASE},
+daily AS (SELECT count(*) AS n, {_MONEY_SUM} AS c FROM base GROUP BY shipment_date),
+cust AS (SELECT count(*) AS n, {_MONEY_SUM} AS c FROM base GROUP BY customer_id, customer_name, customer_country, city),
+prod AS (SELECT count(*) AS n, {_MONEY_SUM} AS c FROM base GROUP BY product_id, product_name, category),
+carr AS (SELECT count(*) AS n, {_MONEY_SUM} AS c FROM base GROUP BY carrier_id, carrier_name, carrier_country, carrier_type)
+SELECT 'base' AS table_name, count(*) AS table_rows, count(*) AS shipments, {_MONEY_SUM} AS total_cost FROM base
+UNION ALL SELECT 'daily_shipments', count(*), sum(n)::BIGINT, round(sum(c::DECIMAL(38,6)), 2)::DOUBLE FROM daily
+UNION ALL SELECT 'customer_summary', count(*), sum(n)::BIGINT, round(sum(c::DECIMAL(38,6)), 2)::DOUBLE FROM cust
+UNION ALL SELECT 'product_summary', count(*), sum(n)::BIGINT, round(sum(c::DECIMAL(38,6)), 2)::DOUBLE FROM prod
+UNION ALL SELECT 'carrier_summary', count(*), sum(n)::BIGINT, round(sum(c::DECIMAL(38,6)), 2)::DOUBLE FROM carr"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -312,4 +618,37 @@ REFERENCE_SQL: dict[str, str] = {
     "rank_shipment_versions": RANK_SHIPMENT_VERSIONS_SQL,
     "shipment_version_history": SHIPMENT_VERSION_HISTORY_SQL,
     "missing_shipment_days": MISSING_SHIPMENT_DAYS_SQL,
+    "ambiguous_shipment_dates": AMBIGUOUS_SHIPMENT_DATES_SQL,
+    "shipment_quality_report": SHIPMENT_QUALITY_REPORT_SQL,
+    "dimension_quality_report": DIMENSION_QUALITY_REPORT_SQL,
+    "quarantine_invalid_shipments": QUARANTINE_INVALID_SHIPMENTS_SQL,
+    "customer_version_conflicts": CUSTOMER_VERSION_CONFLICTS_SQL,
+    "late_arriving_shipments": LATE_ARRIVING_SHIPMENTS_SQL,
+    "shipment_duplicates_audit": SHIPMENT_DUPLICATES_AUDIT_SQL,
+    "reconcile_bronze_fact_audit": RECONCILE_BRONZE_FACT_AUDIT_SQL,
+    "upsert_fact_increment": LOAD_FACT_SHIPMENTS_SQL,
+    "upsert_dim_customer_increment": LOAD_DIM_CUSTOMER_SQL,
+    "stream_fact_upsert": LOAD_FACT_SHIPMENTS_SQL,
+    "stream_raw_daily_volume": STREAM_RAW_DAILY_VOLUME_SQL,
+    "stream_first_seen_shipments": STREAM_FIRST_SEEN_SHIPMENTS_SQL,
+    "stream_event_time_windows": STREAM_EVENT_TIME_WINDOWS_SQL,
+    "top_routes_by_revenue": TOP_ROUTES_BY_REVENUE_SQL,
+    "top_customers_by_revenue": TOP_CUSTOMERS_BY_REVENUE_SQL,
+    "customer_rank_in_country": CUSTOMER_RANK_IN_COUNTRY_SQL,
+    "daily_revenue_running_total": DAILY_REVENUE_RUNNING_TOTAL_SQL,
+    "daily_shipments_moving_average": DAILY_SHIPMENTS_MOVING_AVERAGE_SQL,
+    "monthly_revenue_growth": MONTHLY_REVENUE_GROWTH_SQL,
+    "revenue_rollup_country_category": REVENUE_ROLLUP_COUNTRY_CATEGORY_SQL,
+    "new_customers_by_month": NEW_CUSTOMERS_BY_MONTH_SQL,
+    "monthly_active_customers": MONTHLY_ACTIVE_CUSTOMERS_SQL,
+    "cost_per_kg_by_category": COST_PER_KG_BY_CATEGORY_SQL,
+    "carrier_mode_summary": CARRIER_MODE_SUMMARY_SQL,
+    "customer_revenue_concentration": CUSTOMER_REVENUE_CONCENTRATION_SQL,
+    "carrier_share_by_route": CARRIER_SHARE_BY_ROUTE_SQL,
+    "product_category_mix_by_country": PRODUCT_CATEGORY_MIX_BY_COUNTRY_SQL,
+    "unknown_reference_share_by_day": UNKNOWN_REFERENCE_SHARE_BY_DAY_SQL,
+    "freight_cost_outliers": FREIGHT_COST_OUTLIERS_SQL,
+    "orphan_shipments": ORPHAN_SHIPMENTS_SQL,
+    "load_all_dimensions": LOAD_ALL_DIMENSIONS_SQL,
+    "publish_gold_tables": PUBLISH_GOLD_TABLES_SQL,
 }
