@@ -3,7 +3,9 @@
 Plain Parquet has no row-level update, so an upsert produces the table's next
 content: target rows whose key is not in the source, plus every source row.
 Keys match null-safely, so a NULL key replaces the NULL key row instead of
-being inserted again on every run.
+being inserted again on every run. The source's key set is de-duplicated
+(map-side) before the join, so a key repeated many times in the source is
+one row on the join's build side.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def untouched(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFram
     """Target rows whose key does not occur in ``source``."""
     return (
         target.alias("_t")
-        .join(source.select(*keys).alias("_s"), _key_match(keys), "left_anti")
+        .join(source.select(*keys).distinct().alias("_s"), _key_match(keys), "left_anti")
         .select(*[F.col(f"_t.{c}").alias(c) for c in target.columns])
     )
 
@@ -33,7 +35,7 @@ def touched(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows whose key occurs in ``source`` (the rows an upsert replaces)."""
     return (
         target.alias("_t")
-        .join(source.select(*keys).alias("_s"), _key_match(keys), "left_semi")
+        .join(source.select(*keys).distinct().alias("_s"), _key_match(keys), "left_semi")
         .select(*[F.col(f"_t.{c}").alias(c) for c in target.columns])
     )
 
