@@ -35,8 +35,8 @@ def parse_amount(c: Column | str) -> Column:
 def positive_or_zero(c: Column | str) -> Column:
     """A finite amount above 0, else 0 (NULL, NaN, infinities, zero and negatives).
 
-    Spark orders NaN above every number, so it is excluded explicitly.
+    Spark orders NaN above every number, infinity included, so ``c < inf``
+    excludes NaN and infinity, and a NULL comparison falls to the default.
     """
     c = _col(c)
-    usable = c.isNotNull() & ~F.isnan(c) & (c > 0) & (c < F.lit(float("inf")))
-    return F.when(usable, c).otherwise(F.lit(0.0))
+    return F.when((c > 0) & (c < F.lit(float("inf"))), c).otherwise(F.lit(0.0))
