@@ -437,3 +437,39 @@ def orphan_shipments(
         "missing_product",
         "missing_carrier",
     )
+
+
+# -- customer tiers --------------------------------------------------------------
+
+NO_DIMENSION_ROW = "Unknown"
+NO_TIER = "untiered"
+
+
+def customer_tier_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers, shipments and revenue per customer tier of the customer dimension.
+
+    The tier is the dimension's ``tier`` trimmed and lower-cased; a customer
+    whose row carries no tier (loaded before tiers existed) is ``untiered``,
+    and a fact customer id with no dimension row is ``Unknown``. The fact is
+    first reduced to one row per customer id, so the join to the dimension is
+    one row per key on both sides and a customer holding a large share of the
+    shipments cannot skew it.
+    """
+    per_customer = fact.groupBy("customer_id").agg(
+        row_count().alias("_n"), F.sum(exact_money("freight_cost_usd")).alias("_exact")
+    )
+    tiers = customers.select("customer_id", F.lit(True).alias("_known"), F.lower(F.trim("tier")).alias("_tier"))
+    tier = (
+        F.when(F.col("_known").isNull(), F.lit(NO_DIMENSION_ROW))
+        .when(F.col("_tier").isNull() | (F.col("_tier") == ""), F.lit(NO_TIER))
+        .otherwise(F.col("_tier"))
+    )
+    return (
+        per_customer.join(tiers, "customer_id", "left")
+        .groupBy(tier.alias("tier"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("_n").cast("long").alias("shipments"),
+            round_money(F.sum("_exact")).alias("revenue"),
+        )
+    )

@@ -92,3 +92,55 @@ def status_transitions(clean: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
+
+
+def load_batch_summary(clean: DataFrame, fact: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per raw load (``ingestion_time``): what it brought and where its rows went.
+
+    ``files`` and ``raw_rows`` are the load's files and rows; ``repeated_lines``
+    the rows beyond the first copy of each line; ``shipment_ids`` its distinct
+    cleaned ids (NULL as one id), of which ``new_shipments`` first appear in
+    this load and ``known_shipments`` were seen in an earlier one (new versions).
+    ``fact_rows`` and ``audit_rows`` count the load's rows kept in the fact and
+    set aside in the audit; they add up to ``raw_rows``.
+
+    Every intermediate is grouped with map-side reduction before its shuffle:
+    lines by their identity (nearly unique), ids by (load, id), so a hot or
+    NULL id is one row per load and task, and the per-load results have one
+    row per load.
+    """
+    load = "ingestion_time"
+    lines = clean.groupBy(load, "source_file", "line_no").agg(F.count(F.lit(1)).alias("_n"))
+    per_load = lines.groupBy(load).agg(
+        F.count_distinct("source_file").alias("files"),
+        F.sum("_n").cast("long").alias("raw_rows"),
+        (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated_lines"),
+    )
+    pairs = clean.groupBy(load, KEY).agg(F.count(F.lit(1)).alias("_n"))
+    ids = pairs.groupBy(load).agg(F.count(F.lit(1)).alias("shipment_ids"))
+    firsts = (
+        pairs.groupBy(KEY)
+        .agg(F.min(load).alias(load))
+        .groupBy(load)
+        .agg(F.count(F.lit(1)).alias("new_shipments"))
+    )
+    kept = fact.groupBy(load).agg(F.count(F.lit(1)).alias("fact_rows"))
+    set_aside = audit.groupBy(load).agg(F.count(F.lit(1)).alias("audit_rows"))
+    out = (
+        per_load.join(ids, load, "left")
+        .join(firsts, load, "left")
+        .join(kept, load, "left")
+        .join(set_aside, load, "left")
+    )
+    zero = F.lit(0).cast("long")
+    return out.select(
+        load,
+        "files",
+        "raw_rows",
+        "repeated_lines",
+        "shipment_ids",
+        F.coalesce("new_shipments", zero).alias("new_shipments"),
+        (F.col("shipment_ids") - F.coalesce("new_shipments", zero)).alias("known_shipments"),
+        F.coalesce("fact_rows", zero).alias("fact_rows"),
+        F.coalesce("audit_rows", zero).alias("audit_rows"),
+    )

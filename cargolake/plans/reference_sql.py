@@ -590,6 +590,43 @@ UNION ALL SELECT 'product_summary', count(*), sum(n)::BIGINT, round(sum(c::DECIM
 UNION ALL SELECT 'carrier_summary', count(*), sum(n)::BIGINT, round(sum(c::DECIMAL(38,6)), 2)::DOUBLE FROM carr"""
 
 
+LOAD_BATCH_SUMMARY_SQL = f"""WITH {_FACT},
+lines AS (SELECT ingestion_time, source_file, line_no, count(*) AS n FROM clean GROUP BY ALL),
+per_load AS (
+    SELECT ingestion_time, count(DISTINCT source_file) AS files, sum(n)::BIGINT AS raw_rows,
+           (sum(n) - count(*))::BIGINT AS repeated_lines
+    FROM lines GROUP BY 1
+),
+pairs AS (SELECT DISTINCT ingestion_time, shipment_id FROM clean),
+ids AS (SELECT ingestion_time, count(*) AS shipment_ids FROM pairs GROUP BY 1),
+firsts AS (
+    SELECT first_load AS ingestion_time, count(*) AS new_shipments
+    FROM (SELECT shipment_id, min(ingestion_time) AS first_load FROM pairs GROUP BY shipment_id) GROUP BY 1
+),
+outcome AS (
+    SELECT ingestion_time, count(*) FILTER (WHERE rn = 1) AS fact_rows, count(*) FILTER (WHERE rn > 1) AS audit_rows
+    FROM ranked GROUP BY 1
+)
+SELECT p.ingestion_time, p.files, p.raw_rows, p.repeated_lines, i.shipment_ids,
+       coalesce(f.new_shipments, 0)::BIGINT AS new_shipments,
+       (i.shipment_ids - coalesce(f.new_shipments, 0))::BIGINT AS known_shipments,
+       coalesce(o.fact_rows, 0)::BIGINT AS fact_rows, coalesce(o.audit_rows, 0)::BIGINT AS audit_rows
+FROM per_load p
+JOIN ids i USING (ingestion_time)
+LEFT JOIN firsts f USING (ingestion_time)
+LEFT JOIN outcome o USING (ingestion_time)"""
+
+CUSTOMER_TIER_REVENUE_SQL = f"""WITH {_FACT},
+{_DIMS}
+SELECT CASE WHEN c.customer_id IS NULL THEN 'Unknown'
+            WHEN nullif(lower(trim(c.tier, ' ')), '') IS NULL THEN 'untiered'
+            ELSE lower(trim(c.tier, ' ')) END AS tier,
+       count(DISTINCT f.customer_id) AS customers, count(*) AS shipments,
+       round(sum(f.freight_cost_usd::DECIMAL(38,6)), 2)::DOUBLE AS revenue
+FROM fact f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+GROUP BY 1"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -651,4 +688,6 @@ REFERENCE_SQL: dict[str, str] = {
     "orphan_shipments": ORPHAN_SHIPMENTS_SQL,
     "load_all_dimensions": LOAD_ALL_DIMENSIONS_SQL,
     "publish_gold_tables": PUBLISH_GOLD_TABLES_SQL,
+    "load_batch_summary": LOAD_BATCH_SUMMARY_SQL,
+    "customer_tier_revenue": CUSTOMER_TIER_REVENUE_SQL,
 }

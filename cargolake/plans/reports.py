@@ -164,6 +164,12 @@ def orphan_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def customer_tier_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers, shipments and revenue per customer tier."""
+    wh = published(spark, raw_dir)
+    return analytics.customer_tier_revenue(wh.fact(), wh.dimension("dim_customer"))
+
+
 # -- ports as a graph --------------------------------------------------------------
 
 

@@ -104,6 +104,12 @@ def status_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.status_transitions(_clean(spark, raw_dir))
 
 
+def load_batch_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per raw load: files, rows, repeats, new and known shipments, rows kept and set aside."""
+    wh = published(spark, raw_dir)
+    return history.load_batch_summary(_clean(spark, raw_dir), wh.fact(), wh.audit())
+
+
 # -- silver loads ---------------------------------------------------------------
 
 
