@@ -18,11 +18,24 @@ _RUNTIME_SETTINGS = {
 }
 
 
+# Defaults applied only where the session sets nothing itself. Streaming state
+# (one entry per shipment id for first-seen detection) outgrows executor memory
+# at scale, so it is kept in RocksDB rather than in the in-memory provider.
+_DEFAULT_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need to an existing session."""
     for key, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    for key, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
