@@ -229,11 +229,16 @@ def cost_per_kg_by_category(base: DataFrame) -> DataFrame:
     )
 
 
+def _count_if(condition: Column) -> Column:
+    """Aggregate: rows where ``condition`` holds (0 when none)."""
+    return F.sum(F.when(condition, 1).otherwise(0)).cast("long")
+
+
 def unknown_reference_share_by_day(base: DataFrame) -> DataFrame:
     """Per shipment date, rows whose customer, product or carrier is unmatched."""
     unk = {k: F.col(f"{k}_name") == "Unknown" for k in ("customer", "product", "carrier")}
     any_unknown = unk["customer"] | unk["product"] | unk["carrier"]
-    count_if = lambda c: F.sum(F.when(c, 1).otherwise(0)).cast("long")
+    count_if = _count_if
     return base.groupBy("shipment_date").agg(
         row_count().alias("shipments"),
         count_if(unk["customer"]).alias("unknown_customer"),

@@ -62,7 +62,7 @@ def test_heavy_hitters_bounds_on_skewed_rows(spark):
     assert all(abs(got[k] - exact[k]) <= 0.05 * n for k in got)
 
 
-def test_approx_top_customers_contract_bounds(spark, sf):
+def test_approx_top_customers_stated_bounds(spark, sf):
     base = published(spark, sf).base()
     exact = Counter(r[0] for r in base.select("customer_id").collect())
     n = sum(exact.values())
