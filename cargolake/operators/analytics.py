@@ -386,28 +386,52 @@ def freight_cost_histogram(fact: DataFrame) -> DataFrame:
     )
 
 
+def group_medians(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
+    """Exact median of ``value`` per group (NULL group keys as values): the middle value, or
+    the mean of the two middle values for an even count.
+
+    The rows are ranked within their group from a range-partitioned sort, so
+    a group holding most of the rows is split over many tasks; only the one or
+    two middle rows of each group are then aggregated.
+    """
+    ranked = rank_in_groups(
+        df.select(*groups, value), groups, [F.col(value).asc()], row_number="_rn", group_size="_size"
+    )
+    lower = F.floor((F.col("_size") + 1) / 2)
+    upper = F.ceil((F.col("_size") + 1) / 2)
+    middle = ranked.filter((F.col("_rn") == lower) | (F.col("_rn") == upper))
+    return middle.groupBy(*groups).agg(F.avg(value).alias(name))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    on = [left[k].eqNullSafe(right[k]) for k in keys]
+    cond = on[0]
+    for c in on[1:]:
+        cond = cond & c
+    extra = [c for c in right.columns if c not in keys]
+    return left.join(right, cond).select(left["*"], *[right[c] for c in extra])
+
+
 def freight_cost_outliers(fact: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Shipments whose cost is far from the median cost of their route and mode.
 
-    Robust z-score against the group median and median absolute deviation;
-    exact medians come from Spark's ``percentile`` aggregate, which merges
-    per-task value counts rather than collecting the group's rows.
+    Robust z-score against the group median and the median absolute deviation
+    (MAD): ``(cost - median) / (1.4826 * MAD)``, for groups whose MAD is above
+    0. Both medians are exact and come from :func:`group_medians`. The
+    per-group results have one row per group, so joining them back cannot
+    multiply rows.
     """
     group = ["origin_port", "destination_port", "shipment_mode"]
-    priced = fact.filter(F.col("freight_cost_usd") > 0)
-    medians = priced.groupBy(*group).agg(
-        F.percentile("freight_cost_usd", 0.5).alias("route_median")
+    priced = fact.filter(F.col("freight_cost_usd") > 0).select(
+        "shipment_id", *group, "freight_cost_usd"
     )
-    on = [priced[g].eqNullSafe(medians[g]) for g in group]
-    with_median = priced.join(medians, on[0] & on[1] & on[2]).select(priced["*"], "route_median")
-    deviations = with_median.withColumn(
+    medians = group_medians(priced, group, "freight_cost_usd", "route_median")
+    deviations = _null_safe_join(priced, medians, group).withColumn(
         "_dev", F.abs(F.col("freight_cost_usd") - F.col("route_median"))
     )
-    mads = deviations.groupBy(*group).agg(F.percentile("_dev", 0.5).alias("_mad"))
-    on2 = [deviations[g].eqNullSafe(mads[g]) for g in group]
+    mads = group_medians(deviations, group, "_dev", "_mad")
     scored = (
-        deviations.join(mads, on2[0] & on2[1] & on2[2])
-        .select(deviations["*"], "_mad")
+        _null_safe_join(deviations, mads, group)
         .filter(F.col("_mad") > 0)
         .withColumn(
             "robust_z",

@@ -95,3 +95,23 @@ def test_tier_revenue_totals_match_the_fact(spark, data_root):
     fact = published(spark, folder).fact()
     assert sum(r["shipments"] for r in rows) == fact.count()
     assert sum(r["customers"] for r in rows) == fact.select("customer_id").distinct().count()
+
+
+def test_group_medians_brute_force(spark):
+    import random
+    from statistics import median
+
+    from cargolake.operators.analytics import group_medians
+
+    rnd = random.Random(7)
+    # One group holds most rows; NULL keys form their own group; counts are odd and even.
+    rows = [("hot", None, float(rnd.randint(1, 500))) for _ in range(3001)]
+    rows += [(None, "x", float(v)) for v in (5, 1, 3, 2)]
+    rows += [("a", "y", 4.0), ("a", "y", 4.0), ("a", "y", 9.5)]
+    rows += [("b", None, 2.5)]
+    df = spark.createDataFrame(rows, "g1 string, g2 string, v double").repartition(8)
+    got = {(r["g1"], r["g2"]): r["m"] for r in group_medians(df, ["g1", "g2"], "v", "m").collect()}
+    groups: dict = {}
+    for g1, g2, v in rows:
+        groups.setdefault((g1, g2), []).append(v)
+    assert got == {k: median(vs) for k, vs in groups.items()}
