@@ -50,11 +50,20 @@ def top_with_ties(df: DataFrame, value: str, k: int, rank_name: str) -> DataFram
     if not cut_rows:
         return df.withColumn(rank_name, F.lit(None).cast("int")).limit(0)
     cut = cut_rows[-1][0]
-    kept = df.filter(F.col(value) >= F.lit(cut)) if cut is not None else df
-    # The kept rows are the report itself (k rows plus ties), so one ordered window is fine.
-    return kept.withColumn(
-        rank_name, F.rank().over(Window.orderBy(F.col(value).desc_nulls_last())).cast("int")
-    )
+    if cut is None:
+        # Fewer than k non-NULL values: every row is kept, NULLs ranked last.
+        above, at_cut = df.filter(F.col(value).isNotNull()), df.filter(F.col(value).isNull())
+    else:
+        above, at_cut = df.filter(F.col(value) > F.lit(cut)), df.filter(F.col(value) == F.lit(cut))
+    # Fewer than k rows lie strictly above the cut, so one ordered window over them is small.
+    # Every row at the cut shares one rank, 1 + the rows above it, however many tie there.
+    ranked_above = above.withColumn(
+        rank_name, F.rank().over(Window.orderBy(F.col(value).desc())).cast("int")
+    )
+    # The rows above the cut are all among the k values already fetched.
+    n_above = sum(1 for r in cut_rows if r[0] is not None and (cut is None or r[0] > cut))
+    ranked_cut = at_cut.withColumn(rank_name, F.lit(n_above + 1).cast("int"))
+    return ranked_above.unionByName(ranked_cut)
 
 
 # -- routes, carriers, customers ------------------------------------------------

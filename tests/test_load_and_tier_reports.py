@@ -115,3 +115,16 @@ def test_group_medians_brute_force(spark):
     for g1, g2, v in rows:
         groups.setdefault((g1, g2), []).append(v)
     assert got == {k: median(vs) for k, vs in groups.items()}
+
+
+def test_top_with_ties_many_ties_and_nulls(spark):
+    from cargolake.operators.analytics import top_with_ties
+
+    # Three rows above the cut, 500 rows tied at it, and NULLs that rank last.
+    rows = [("a", 9.0), ("b", 8.0), ("c", 8.0)] + [(f"t{i}", 5.0) for i in range(500)] + [("n", None)]
+    df = spark.createDataFrame(rows, "id string, v double").repartition(8)
+    got = {r["id"]: r["rk"] for r in top_with_ties(df, "v", 4, "rk").collect()}
+    assert got["a"] == 1 and got["b"] == 2 and got["c"] == 2
+    assert len(got) == 503 and all(got[f"t{i}"] == 4 for i in range(500))
+    small = {r["id"]: r["rk"] for r in top_with_ties(df.filter("id in ('a', 'b', 'n')"), "v", 5, "rk").collect()}
+    assert small == {"a": 1, "b": 2, "n": 3}
