@@ -102,11 +102,22 @@ class FreightWarehouse:
         return self.store.read("base")
 
     def _loaded_through(self, name: str):
-        """Newest load time in a table, or None when the table does not exist."""
+        """Newest load time in a table, or None when the table does not exist.
+
+        Loads record it in the table's commit log, so it is read from there;
+        only a table written without it is scanned.
+        """
         if not self.store.exists(name):
             return None
+        recorded = self.store.mark(name)
+        if recorded is not None:
+            return recorded
         return self.store.read(name).agg(F.max("ingestion_time")).first()[0]
 
+    @staticmethod
+    def _later(a, b):
+        return b if a is None else a if b is None else max(a, b)
+
     @staticmethod
     def _after(rows: DataFrame, mark) -> DataFrame:
         return rows if mark is None else rows.filter(F.col("ingestion_time") > F.lit(mark))
@@ -126,10 +137,11 @@ class FreightWarehouse:
         incoming row, is appended to the audit once, before the fact is written.
         """
         exists = self.store.exists(FACT)
-        mark = self._loaded_through(FACT) if exists and incremental else None
+        stored_mark = self._loaded_through(FACT) if exists else None
+        mark = stored_mark if incremental else None
         incoming = self._after(clean_shipments(raw_shipments), mark)
+        newest = incoming.agg(F.max("ingestion_time")).first()[0]
         if load_id is None:
-            newest = incoming.agg(F.max("ingestion_time")).first()[0]
             load_id = "none" if newest is None else newest.isoformat()
         fact = self.fact() if exists else None
         audit = self.store.read(AUDIT) if self.store.exists(AUDIT) else None
@@ -147,7 +159,7 @@ class FreightWarehouse:
         incoming = incoming.persist()
         cached = [incoming]
         try:
-            if incoming.isEmpty():
+            if newest is None or incoming.isEmpty():
                 empty = incoming.withColumn(LOAD_MARK, F.lit(load_id))
                 self.store.create_if_absent(AUDIT, empty)
                 self.store.create_if_absent(FACT, incoming.select(*FACT_COLUMNS))
@@ -168,7 +180,9 @@ class FreightWarehouse:
             if audited_here is not None:
                 losers = losers.join(audited_here.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
             self.store.append(AUDIT, losers)
-            self.store.overwrite(FACT, new_fact.select(*FACT_COLUMNS))
+            self.store.overwrite(
+                FACT, new_fact.select(*FACT_COLUMNS), mark=self._later(stored_mark, newest)
+            )
             return LoadReport(FACT, -1, True)
         finally:
             for frame in cached:
@@ -179,7 +193,8 @@ class FreightWarehouse:
         spec = DIMENSIONS[name]
         mark = self._loaded_through(name)
         incoming = self._after(spec.clean(raw), mark)
-        if incoming.isEmpty():
+        newest = incoming.agg(F.max("ingestion_time")).first()[0]
+        if newest is None:
             if mark is None:
                 self.store.create_if_absent(name, incoming)
             return LoadReport(name, 0, False)
@@ -188,7 +203,7 @@ class FreightWarehouse:
             new_dim = latest
         else:
             new_dim = upsert(self.dimension(name), latest, [spec.key])
-        self.store.overwrite(name, new_dim.select(*incoming.columns))
+        self.store.overwrite(name, new_dim.select(*incoming.columns), mark=self._later(mark, newest))
         return LoadReport(name, -1, True)
 
     def load_dimensions(self, customers: DataFrame, products: DataFrame, carriers: DataFrame):

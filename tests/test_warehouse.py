@@ -198,3 +198,19 @@ def test_dimension_rerun_and_type1_replacement(spark, scratch):
     assert (c1["customer_name"], c1["country"], c1["city"], c1["tier"]) == (
         "Acme Freight", "GERMANY", "Bad Homburg", "gold",
     )
+
+
+def test_load_marks_are_recorded_and_match_the_tables(spark, scratch, two_drops):
+    d1, d2 = two_drops
+    wh = FreightWarehouse(spark, scratch)
+    wh.load_fact(d1)
+    assert wh.store.mark("shipments_silver") == T1
+    wh.load_fact(d1.unionByName(d2))
+    assert wh.store.mark("shipments_silver") == T2
+    assert wh.fact().agg(F.max("ingestion_time")).first()[0] == T2
+    customers, _, _ = dims(spark)
+    wh.load_dimension("dim_customer", customers.filter(F.col("ingestion_time") == T1))
+    assert wh.store.mark("dim_customer") == T1
+    # A stream batch older than the stored rows keeps the newer mark.
+    wh.load_fact(d1, incremental=False, load_id="late")
+    assert wh.store.mark("shipments_silver") == T2
