@@ -214,3 +214,34 @@ def test_load_marks_are_recorded_and_match_the_tables(spark, scratch, two_drops)
     # A stream batch older than the stored rows keeps the newer mark.
     wh.load_fact(d1, incremental=False, load_id="late")
     assert wh.store.mark("shipments_silver") == T2
+
+
+def test_load_that_fails_before_the_fact_write_recovers_on_rerun(spark, scratch, two_drops):
+    d1, d2 = two_drops
+    clean_run = FreightWarehouse(spark, scratch + "/clean")
+    clean_run.load_fact(d1)
+    clean_run.load_fact(d1.unionByName(d2))
+
+    wh = FreightWarehouse(spark, scratch + "/crash")
+    wh.load_fact(d1)
+    real_overwrite = wh.store.overwrite
+
+    def fail_on_fact(name, df, **kwargs):
+        if name == "shipments_silver":
+            raise RuntimeError("lost the job after the audit was written")
+        return real_overwrite(name, df, **kwargs)
+
+    wh.store.overwrite = fail_on_fact
+    with pytest.raises(RuntimeError):
+        wh.load_fact(d1.unionByName(d2))
+    wh.store.overwrite = real_overwrite
+    # A fresh job over the same folder picks the load up again.
+    again = FreightWarehouse(spark, scratch + "/crash")
+    again.load_fact(d1.unionByName(d2))
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(again.fact()) == rows(clean_run.fact())
+    assert rows(again.audit()) == rows(clean_run.audit())
+    assert again.fact().count() + again.audit().count() == d1.count() + d2.count()
