@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.operators.ordering import previous_in_order, rank_in_groups
@@ -144,3 +144,48 @@ def load_batch_summary(clean: DataFrame, fact: DataFrame, audit: DataFrame) -> D
         F.coalesce("fact_rows", zero).alias("fact_rows"),
         F.coalesce("audit_rows", zero).alias("audit_rows"),
     )
+
+
+def attribute_changes(
+    clean: DataFrame, label: str, key: str, attributes: dict[str, Column]
+) -> DataFrame:
+    """Values a newer version of a dimension row overwrote, one row per changed attribute.
+
+    ``clean`` holds a dimension feed's cleaned rows with their lineage;
+    ``attributes`` maps each tracked attribute to its value as text. Versions
+    of a key (NULL keys excluded) are taken in arrival order, and each version
+    is compared with the one before it; an attribute whose value differs,
+    NULL included, yields (old, new) with the newer version's lineage. Exact
+    repeats of a line compare equal and yield nothing. The predecessor comes
+    from a join on global positions, so a key with very many versions is not
+    funnelled into one task.
+    """
+    names = list(attributes)
+    rows = clean.filter(F.col(key).isNotNull()).select(
+        F.col(key).alias("entity_id"),
+        *[value.alias(name) for name, value in attributes.items()],
+        F.lit(1).alias("_version"),
+        *ARRIVAL_ORDER,
+    )
+    paired = previous_in_order(
+        rows, ["entity_id"], [F.col(c).asc() for c in ARRIVAL_ORDER], [*names, "_version"]
+    ).filter(F.col("prev__version").isNotNull())
+    changes = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col(f"prev_{name}").alias("old_value"),
+                F.col(name).alias("new_value"),
+            )
+            for name in names
+        ]
+    )
+    changed = F.filter(changes, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    return paired.select(
+        F.lit(label).alias("dimension"),
+        "entity_id",
+        F.explode(changed).alias("_c"),
+        F.col("ingestion_time").alias("changed_at"),
+        "source_file",
+        "line_no",
+    ).select("dimension", "entity_id", "_c.*", "changed_at", "source_file", "line_no")

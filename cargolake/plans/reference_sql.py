@@ -113,27 +113,31 @@ def _latest(source: str, key: str) -> str:
     ) WHERE rn = 1"""
 
 
-_DIMS = f"""dim_customer AS ({_latest(f'''(SELECT
+_CLEAN_CUSTOMERS = f"""(SELECT
         {_code('customer_id')} AS customer_id,
         coalesce({_name('customer_name')}, 'UNKNOWN') AS customer_name,
         coalesce({_code('country')}, 'UNKNOWN') AS country,
         coalesce({_name('city')}, 'UNKNOWN') AS city,
         tier, ingestion_time, source_file, file_modified, line_no
-    FROM customer_rows)''', 'customer_id')}),
-dim_product AS ({_latest(f'''(SELECT
+    FROM customer_rows)"""
+_CLEAN_PRODUCTS = f"""(SELECT
         {_code('product_id')} AS product_id,
         {_name('product_name')} AS product_name,
         coalesce({_code('category')}, 'UNKNOWN') AS category,
         {_positive(_amount('weight_kg'))} AS weight_kg,
         ingestion_time, source_file, file_modified, line_no
-    FROM product_rows)''', 'product_id')}),
-dim_carrier AS ({_latest(f'''(SELECT
+    FROM product_rows)"""
+_CLEAN_CARRIERS = f"""(SELECT
         {_code('carrier_id')} AS carrier_id,
         coalesce({_name('carrier_name')}, 'UNKNOWN') AS carrier_name,
         coalesce({_code('carrier_type')}, 'UNKNOWN') AS carrier_type,
         coalesce({_code('country')}, 'UNKNOWN') AS country,
         ingestion_time, source_file, file_modified, line_no
-    FROM carrier_rows)''', 'carrier_id')})"""
+    FROM carrier_rows)"""
+
+_DIMS = f"""dim_customer AS ({_latest(_CLEAN_CUSTOMERS, 'customer_id')}),
+dim_product AS ({_latest(_CLEAN_PRODUCTS, 'product_id')}),
+dim_carrier AS ({_latest(_CLEAN_CARRIERS, 'carrier_id')})"""
 
 _BASE = f"""{_FACT},
 {_DIMS},
@@ -627,6 +631,39 @@ FROM fact f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
 GROUP BY 1"""
 
 
+
+def _changes(label: str, source: str, key: str, columns: dict[str, str]) -> str:
+    lags = ", ".join(f"lag({expr}) OVER w AS prev_{c}, ({expr}) AS new_{c}" for c, expr in columns.items())
+    parts = [
+        f"""SELECT '{label}' AS dimension, {key} AS entity_id, '{c}' AS column_name,
+               prev_{c} AS old_value, new_{c} AS new_value, ingestion_time AS changed_at, source_file, line_no
+        FROM v WHERE rn > 1 AND prev_{c} IS DISTINCT FROM new_{c}"""
+        for c in columns
+    ]
+    return f"""(WITH v AS (
+        SELECT *, {lags}, row_number() OVER w AS rn FROM {source} WHERE {key} IS NOT NULL
+        WINDOW w AS (PARTITION BY {key} ORDER BY {_ARRIVAL_ASC})
+    ) {" UNION ALL ".join(parts)})"""
+
+
+DIMENSION_CHANGE_LOG_SQL = " UNION ALL ".join(
+    [
+        "SELECT * FROM " + _changes(
+            "dim_customer", _CLEAN_CUSTOMERS, "customer_id",
+            {c: f"{c}::VARCHAR" for c in ("customer_name", "country", "city", "tier")},
+        ),
+        "SELECT * FROM " + _changes(
+            "dim_product", _CLEAN_PRODUCTS, "product_id",
+            {"product_name": "product_name::VARCHAR", "category": "category::VARCHAR",
+             "weight_kg": "weight_kg::DECIMAL(38,6)::VARCHAR"},
+        ),
+        "SELECT * FROM " + _changes(
+            "dim_carrier", _CLEAN_CARRIERS, "carrier_id",
+            {c: f"{c}::VARCHAR" for c in ("carrier_name", "carrier_type", "country")},
+        ),
+    ]
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -690,4 +727,5 @@ REFERENCE_SQL: dict[str, str] = {
     "publish_gold_tables": PUBLISH_GOLD_TABLES_SQL,
     "load_batch_summary": LOAD_BATCH_SUMMARY_SQL,
     "customer_tier_revenue": CUSTOMER_TIER_REVENUE_SQL,
+    "dimension_change_log": DIMENSION_CHANGE_LOG_SQL,
 }

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolake.functions.money import exact_money
 from cargolake.operators import history, quality
 from cargolake.operators.cleanse import (
     CARRIER_SOURCE_COLUMNS,
@@ -229,6 +230,25 @@ def load_all_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out
 
 
+def dimension_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per dimension key, the attribute values each newer version overwrote."""
+    tracked = {
+        "dim_customer": (CUSTOMER_ROWS, ["customer_name", "country", "city", "tier"]),
+        "dim_product": (PRODUCT_ROWS, ["product_name", "category", "weight_kg"]),
+        "dim_carrier": (CARRIER_ROWS, ["carrier_name", "carrier_type", "country"]),
+    }
+    out = None
+    for name, (table, columns) in tracked.items():
+        spec = DIMENSIONS[name]
+        # Weights are compared and shown as exact six-place decimals.
+        values = {
+            c: (exact_money(c) if c == "weight_kg" else F.col(c)).cast("string") for c in columns
+        }
+        log = history.attribute_changes(spec.clean(_raw(spark, raw_dir, table)), name, spec.key, values)
+        out = log if out is None else out.unionByName(log)
+    return out
+
+
 def silver_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """The published silver tables for a folder of raw feeds."""
     wh = published(spark, raw_dir)

@@ -128,3 +128,32 @@ def test_top_with_ties_many_ties_and_nulls(spark):
     assert len(got) == 503 and all(got[f"t{i}"] == 4 for i in range(500))
     small = {r["id"]: r["rk"] for r in top_with_ties(df.filter("id in ('a', 'b', 'n')"), "v", 5, "rk").collect()}
     assert small == {"a": 1, "b": 2, "n": 3}
+
+
+def test_attribute_changes_small_case(spark):
+    from cargolake.operators.history import attribute_changes
+
+    t3 = dt.datetime(2025, 1, 3)
+    # Made-up customer versions: a rename, a value going NULL, an exact repeat and a NULL key.
+    rows = [
+        ("C1", "Acme", "IN", T1, "/a.csv", T1, 2),
+        ("C1", "Acme", "IN", T1, "/a.csv", T1, 2),
+        ("C1", "Acme Ltd", "IN", T2, "/b.csv", T2, 5),
+        ("C1", "Acme Ltd", None, t3, "/c.csv", t3, 2),
+        ("C2", "Bolt", "DE", T1, "/a.csv", T1, 3),
+        (None, "Ghost", "FR", T1, "/a.csv", T1, 4),
+        (None, "Ghost 2", "FR", T2, "/b.csv", T2, 6),
+    ]
+    clean = spark.createDataFrame(
+        rows,
+        "customer_id string, customer_name string, country string, ingestion_time timestamp,"
+        " source_file string, file_modified timestamp, line_no int",
+    )
+    values = {"customer_name": F.col("customer_name"), "country": F.col("country")}
+    got = sorted(
+        tuple(r) for r in attribute_changes(clean, "dim_customer", "customer_id", values).collect()
+    )
+    assert got == [
+        ("dim_customer", "C1", "country", "IN", None, t3, "/c.csv", 2),
+        ("dim_customer", "C1", "customer_name", "Acme", "Acme Ltd", T2, "/b.csv", 5),
+    ]
