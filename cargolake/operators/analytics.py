@@ -511,3 +511,53 @@ def customer_tier_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
             round_money(F.sum("_exact")).alias("revenue"),
         )
     )
+
+
+# -- operations --------------------------------------------------------------------
+
+STALE_AFTER_DAYS = 60
+
+
+def stale_in_transit_shipments(fact: DataFrame, days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Fact shipments still in transit more than ``days`` after their shipment date.
+
+    The reference moment is the newest load in the fact (its greatest
+    ``ingestion_time``), so the report does not depend on when it runs. A
+    shipment qualifies when its current (newest) version has status
+    ``IN_TRANSIT``, a shipment date, and more than ``days`` calendar days
+    between that date and the reference day. ``last_update`` is when its
+    current version was loaded.
+    """
+    as_of = fact.agg(F.max("ingestion_time")).first()[0]
+    open_rows = fact.filter(
+        (F.col("shipment_status") == IN_TRANSIT) & F.col("shipment_date").isNotNull()
+    ).withColumn("as_of", F.lit(as_of).cast("timestamp"))
+    waited = F.datediff(F.to_date("as_of"), F.to_date("shipment_date"))
+    return open_rows.filter(waited > days).select(
+        "shipment_id",
+        "customer_id",
+        "carrier_id",
+        "origin_port",
+        "destination_port",
+        "shipment_date",
+        waited.cast("int").alias("days_in_transit"),
+        F.col("ingestion_time").alias("last_update"),
+        "as_of",
+    )
+
+
+def carrier_country_coverage(base: DataFrame) -> DataFrame:
+    """Per carrier and customer country: shipments and the carrier's share of that country's shipments."""
+    per_pair = base.groupBy("carrier_id", "carrier_name", "customer_country").agg(
+        row_count().alias("shipments"), F.sum(exact_money("freight_cost_usd")).alias("_exact")
+    )
+    # A country's window holds one row per carrier serving it.
+    country = Window.partitionBy("customer_country")
+    return per_pair.select(
+        "carrier_id",
+        "carrier_name",
+        "customer_country",
+        "shipments",
+        round_money(F.col("_exact")).alias("revenue"),
+        (F.col("shipments") / F.sum("shipments").over(country)).alias("country_share"),
+    )

@@ -664,6 +664,25 @@ DIMENSION_CHANGE_LOG_SQL = " UNION ALL ".join(
     ]
 )
 
+STALE_IN_TRANSIT_SHIPMENTS_SQL = f"""WITH {_FACT},
+ref AS (SELECT max(ingestion_time) AS as_of FROM fact)
+SELECT shipment_id, customer_id, carrier_id, origin_port, destination_port, shipment_date,
+       date_diff('day', shipment_date::DATE, as_of::DATE)::INTEGER AS days_in_transit,
+       ingestion_time AS last_update, as_of
+FROM fact, ref
+WHERE shipment_status = 'IN_TRANSIT' AND shipment_date IS NOT NULL
+  AND date_diff('day', shipment_date::DATE, as_of::DATE) > 60"""
+
+CARRIER_COUNTRY_COVERAGE_SQL = f"""WITH {_BASE},
+p AS (
+    SELECT carrier_id, carrier_name, customer_country, count(*) AS shipments,
+           sum(freight_cost_usd::DECIMAL(38,6)) AS r
+    FROM base GROUP BY ALL
+)
+SELECT carrier_id, carrier_name, customer_country, shipments, round(r, 2)::DOUBLE AS revenue,
+       shipments / sum(shipments) OVER (PARTITION BY customer_country) AS country_share
+FROM p"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -728,4 +747,6 @@ REFERENCE_SQL: dict[str, str] = {
     "load_batch_summary": LOAD_BATCH_SUMMARY_SQL,
     "customer_tier_revenue": CUSTOMER_TIER_REVENUE_SQL,
     "dimension_change_log": DIMENSION_CHANGE_LOG_SQL,
+    "stale_in_transit_shipments": STALE_IN_TRANSIT_SHIPMENTS_SQL,
+    "carrier_country_coverage": CARRIER_COUNTRY_COVERAGE_SQL,
 }

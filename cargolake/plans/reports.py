@@ -170,6 +170,16 @@ def customer_tier_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.customer_tier_revenue(wh.fact(), wh.dimension("dim_customer"))
 
 
+def stale_in_transit_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shipments still in transit long after their shipment date, as of the newest load."""
+    return analytics.stale_in_transit_shipments(published(spark, raw_dir).fact())
+
+
+def carrier_country_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each carrier's shipments, revenue and share in every customer country it serves."""
+    return analytics.carrier_country_coverage(_base(spark, raw_dir))
+
+
 # -- ports as a graph --------------------------------------------------------------
 
 

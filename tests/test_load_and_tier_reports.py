@@ -157,3 +157,25 @@ def test_attribute_changes_small_case(spark):
         ("dim_customer", "C1", "country", "IN", None, t3, "/c.csv", 2),
         ("dim_customer", "C1", "customer_name", "Acme", "Acme Ltd", T2, "/b.csv", 5),
     ]
+
+
+def test_stale_in_transit_boundaries(spark):
+    from cargolake.operators.analytics import stale_in_transit_shipments
+
+    as_of = dt.datetime(2025, 3, 2, 6, 30)
+
+    def row(sid, status, date, load=T1):
+        return (sid, "CUS-1", "PRD-1", "CR-001", "A", "B", "SEA", status, date, 1.0, load, "/a.csv", load, 2)
+
+    fact = spark.createDataFrame(
+        [
+            row("S60", "IN_TRANSIT", dt.datetime(2025, 1, 1)),  # 60 days before: not yet stale
+            row("S61", "IN_TRANSIT", dt.datetime(2024, 12, 31)),
+            row("SD", "DELIVERED", dt.datetime(2024, 1, 1)),
+            row("SN", "IN_TRANSIT", None),
+            row("SX", "IN_TRANSIT", dt.datetime(2025, 3, 1), load=as_of),
+        ],
+        FACT_DDL,
+    )
+    got = {r["shipment_id"]: (r["days_in_transit"], r["as_of"]) for r in stale_in_transit_shipments(fact).collect()}
+    assert got == {"S61": (61, as_of)}
