@@ -169,9 +169,13 @@ class FreightWarehouse:
             if fact is None:
                 new_fact = winners
             else:
-                replaced = touched(fact, winners, ["shipment_id"])
+                # The stored rows a load replaces are few (one per incoming id); keeping them
+                # and the merge's intermediates cached keeps the audit and fact writes from
+                # re-planning and re-scanning the whole fact for them.
+                replaced = touched(fact, winners, ["shipment_id"]).persist()
+                cached.append(replaced)
                 merged_winners, superseded = split_versions(
-                    replaced.unionByName(winners), "shipment_id"
+                    replaced.unionByName(winners), "shipment_id", cached=cached
                 )
                 new_fact = untouched(fact, winners, ["shipment_id"]).unionByName(merged_winners)
                 losers = losers.unionByName(superseded)
