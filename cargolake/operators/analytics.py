@@ -247,13 +247,12 @@ def unknown_reference_share_by_day(base: DataFrame) -> DataFrame:
     """Per shipment date, rows whose customer, product or carrier is unmatched."""
     unk = {k: F.col(f"{k}_name") == "Unknown" for k in ("customer", "product", "carrier")}
     any_unknown = unk["customer"] | unk["product"] | unk["carrier"]
-    count_if = _count_if
     return base.groupBy("shipment_date").agg(
         row_count().alias("shipments"),
-        count_if(unk["customer"]).alias("unknown_customer"),
-        count_if(unk["product"]).alias("unknown_product"),
-        count_if(unk["carrier"]).alias("unknown_carrier"),
-        (count_if(any_unknown) / row_count()).alias("unknown_share"),
+        _count_if(unk["customer"]).alias("unknown_customer"),
+        _count_if(unk["product"]).alias("unknown_product"),
+        _count_if(unk["carrier"]).alias("unknown_carrier"),
+        (_count_if(any_unknown) / row_count()).alias("unknown_share"),
     )
 
 
@@ -362,6 +361,43 @@ def monthly_active_customers(base: DataFrame) -> DataFrame:
     )
 
 
+CHURN_MONTHS = 3
+
+
+def customer_churn_by_month(base: DataFrame, months: int = CHURN_MONTHS) -> DataFrame:
+    """Per calendar month: active customers, and those of them with no dated shipment in the
+    next ``months`` months (churned).
+
+    ``complete`` is false for the last months of the data, whose following
+    months are not all observed yet, so their churn is provisional. Work is on
+    distinct (customer, month) pairs: each pair marks the ``months`` months
+    before it as followed by activity, and a left join finds the pairs with no
+    such mark; both sides are unique on the join key, so a busy customer
+    cannot skew it.
+    """
+    active = _dated(base).select("customer_id", _month().alias("month")).distinct()
+    followed = (
+        active.select(
+            "customer_id",
+            F.explode(
+                F.array(*[F.add_months("month", -k) for k in range(1, months + 1)])
+            ).alias("month"),
+        )
+        .distinct()
+        .withColumn("_followed", F.lit(True))
+    )
+    last_month = active.agg(F.max("month")).first()[0]
+    flagged = active.join(followed, ["customer_id", "month"], "left")
+    return flagged.groupBy("month").agg(
+        row_count().alias("active_customers"),
+        _count_if(F.col("_followed").isNull()).alias("churned_customers"),
+        (_count_if(F.col("_followed").isNull()) / row_count()).alias("churn_rate"),
+    ).withColumn(
+        "complete",
+        F.coalesce(F.add_months("month", months) <= F.lit(last_month).cast("date"), F.lit(False)),
+    )
+
+
 def missing_shipment_days(fact: DataFrame) -> DataFrame:
     """Calendar days between the first and last shipment date with no shipment."""
     days = _dated(fact).select(F.to_date("shipment_date").alias("missing_date")).distinct()

@@ -683,6 +683,23 @@ SELECT carrier_id, carrier_name, customer_country, shipments, round(r, 2)::DOUBL
        shipments / sum(shipments) OVER (PARTITION BY customer_country) AS country_share
 FROM p"""
 
+CUSTOMER_CHURN_BY_MONTH_SQL = f"""WITH {_BASE},
+a AS (
+    SELECT DISTINCT customer_id, date_trunc('month', shipment_date)::DATE AS month
+    FROM base WHERE shipment_date IS NOT NULL
+),
+flag AS (
+    SELECT a.month, EXISTS (
+        SELECT 1 FROM a b WHERE b.customer_id = a.customer_id AND b.month > a.month
+          AND b.month <= (a.month + INTERVAL 3 MONTH)::DATE
+    ) AS stays
+    FROM a
+)
+SELECT month, count(*) AS active_customers, count(*) FILTER (WHERE NOT stays) AS churned_customers,
+       count(*) FILTER (WHERE NOT stays) / count(*) AS churn_rate,
+       (month + INTERVAL 3 MONTH)::DATE <= (SELECT max(month) FROM a) AS complete
+FROM flag GROUP BY month"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -749,4 +766,5 @@ REFERENCE_SQL: dict[str, str] = {
     "dimension_change_log": DIMENSION_CHANGE_LOG_SQL,
     "stale_in_transit_shipments": STALE_IN_TRANSIT_SHIPMENTS_SQL,
     "carrier_country_coverage": CARRIER_COUNTRY_COVERAGE_SQL,
+    "customer_churn_by_month": CUSTOMER_CHURN_BY_MONTH_SQL,
 }

@@ -179,3 +179,33 @@ def test_stale_in_transit_boundaries(spark):
     )
     got = {r["shipment_id"]: (r["days_in_transit"], r["as_of"]) for r in stale_in_transit_shipments(fact).collect()}
     assert got == {"S61": (61, as_of)}
+
+
+def test_customer_churn_small_case(spark):
+    from cargolake.operators.analytics import customer_churn_by_month
+
+    def row(sid, customer, day):
+        return (sid, customer, "PRD-1", "CR-001", "A", "B", "SEA", "DELIVERED", day, 1.0, T1, "/a.csv", T1, 2)
+
+    d = dt.datetime
+    fact = spark.createDataFrame(
+        [
+            row("S1", "C1", d(2024, 1, 5)),
+            row("S2", "C1", d(2024, 4, 9)),   # three months later: C1 stays
+            row("S3", "C2", d(2024, 1, 20)),  # C2 never ships again: churned in January
+            row("S4", "C2", None),            # undated rows do not count
+            row("S5", "C3", d(2024, 2, 1)),
+            row("S6", "C3", d(2024, 6, 1)),   # four months later: C3 churned in February
+        ],
+        FACT_DDL,
+    )
+    got = {
+        r["month"]: (r["active_customers"], r["churned_customers"], r["complete"])
+        for r in customer_churn_by_month(fact).collect()
+    }
+    assert got == {
+        dt.date(2024, 1, 1): (2, 1, True),
+        dt.date(2024, 2, 1): (1, 1, True),
+        dt.date(2024, 4, 1): (1, 1, False),
+        dt.date(2024, 6, 1): (1, 1, False),
+    }
