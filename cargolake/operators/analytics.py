@@ -398,6 +398,84 @@ def customer_churn_by_month(base: DataFrame, months: int = CHURN_MONTHS) -> Data
     )
 
 
+def carrier_lane_changes(base: DataFrame) -> DataFrame:
+    """Per route, calendar month and carrier: the carrier's share of the route's dated
+    shipments that month, its share the month before, and the change.
+
+    A carrier that served the route the month before but not this month
+    (while the route still had shipments) appears with 0 shipments and share
+    0. ``prev_share`` is 0 for a carrier new on the route, and NULL (so is the
+    change) when the route had no shipments the month before. NULL ports are
+    route values.
+
+    This month's and last month's rows are put in one frame, together with one
+    marker row per active route-month, and grouped; the windows run over one
+    route-month each, which holds one row per carrier serving it.
+    """
+    route = ["origin_port", "destination_port"]
+    per = (
+        _dated(base)
+        .groupBy(*route, _month().alias("month"), "carrier_id")
+        .agg(row_count().alias("shipments"))
+    )
+    route_month = Window.partitionBy(*route, "month")
+    current = per.withColumn("share", F.col("shipments") / F.sum("shipments").over(route_month))
+    none_long, none_double = F.lit(None).cast("long"), F.lit(None).cast("double")
+    parts = [
+        current.select(
+            *route, "month", "carrier_id", "shipments", "share",
+            none_double.alias("prev_share"), F.lit(0).alias("_active"), F.lit(0).alias("_was_active"),
+        ),
+        current.select(
+            *route, F.add_months("month", 1).alias("month"), "carrier_id", none_long.alias("shipments"),
+            none_double.alias("share"), F.col("share").alias("prev_share"),
+            F.lit(0).alias("_active"), F.lit(0).alias("_was_active"),
+        ),
+    ]
+    months = current.select(*route, "month").distinct()
+    # Marker rows (no carrier): the route shipped this month, or the month before.
+    parts.append(
+        months.select(
+            *route, "month", F.lit(None).cast("string").alias("carrier_id"), none_long.alias("shipments"),
+            none_double.alias("share"), none_double.alias("prev_share"),
+            F.lit(1).alias("_active"), F.lit(0).alias("_was_active"),
+        )
+    )
+    parts.append(
+        months.select(
+            *route, F.add_months("month", 1).alias("month"), F.lit(None).cast("string").alias("carrier_id"),
+            none_long.alias("shipments"), none_double.alias("share"), none_double.alias("prev_share"),
+            F.lit(0).alias("_active"), F.lit(1).alias("_was_active"),
+        )
+    )
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    merged = rows.groupBy(*route, "month", "carrier_id").agg(
+        F.max("shipments").alias("shipments"),
+        F.max("share").alias("share"),
+        F.max("prev_share").alias("prev_share"),
+        F.max("_active").alias("_active"),
+        F.max("_was_active").alias("_was_active"),
+    )
+    flagged = merged.select(
+        "*",
+        F.max("_active").over(route_month).alias("_route_active"),
+        F.max("_was_active").over(route_month).alias("_route_was_active"),
+    ).filter(F.col("carrier_id").isNotNull() & (F.col("_route_active") == 1))
+    share = F.coalesce(F.col("share"), F.lit(0.0))
+    prev_share = F.when(F.col("_route_was_active") == 1, F.coalesce(F.col("prev_share"), F.lit(0.0)))
+    return flagged.select(
+        *route,
+        "month",
+        "carrier_id",
+        F.coalesce(F.col("shipments"), F.lit(0).cast("long")).alias("shipments"),
+        share.alias("share"),
+        prev_share.alias("prev_share"),
+        (share - prev_share).alias("share_change"),
+    )
+
+
 def missing_shipment_days(fact: DataFrame) -> DataFrame:
     """Calendar days between the first and last shipment date with no shipment."""
     days = _dated(fact).select(F.to_date("shipment_date").alias("missing_date")).distinct()

@@ -700,6 +700,41 @@ SELECT month, count(*) AS active_customers, count(*) FILTER (WHERE NOT stays) AS
        (month + INTERVAL 3 MONTH)::DATE <= (SELECT max(month) FROM a) AS complete
 FROM flag GROUP BY month"""
 
+_SAME_ROUTE = "{a}.origin_port IS NOT DISTINCT FROM {b}.origin_port AND {a}.destination_port IS NOT DISTINCT FROM {b}.destination_port"
+
+CARRIER_LANE_CHANGES_SQL = f"""WITH {_BASE},
+per AS (
+    SELECT origin_port, destination_port, date_trunc('month', shipment_date)::DATE AS month, carrier_id,
+           count(*) AS shipments
+    FROM base WHERE shipment_date IS NOT NULL GROUP BY ALL
+),
+cur AS (
+    SELECT *, shipments / sum(shipments) OVER (PARTITION BY origin_port, destination_port, month) AS share
+    FROM per
+),
+rm AS (SELECT DISTINCT origin_port, destination_port, month FROM per),
+prev AS (
+    SELECT origin_port, destination_port, (month + INTERVAL 1 MONTH)::DATE AS month, carrier_id, share AS prev_share
+    FROM cur
+),
+k AS (
+    SELECT origin_port, destination_port, month, carrier_id FROM cur
+    UNION
+    SELECT p.origin_port, p.destination_port, p.month, p.carrier_id
+    FROM prev p JOIN rm ON {_SAME_ROUTE.format(a="p", b="rm")} AND p.month = rm.month
+)
+SELECT k.origin_port, k.destination_port, k.month, k.carrier_id,
+       coalesce(c.shipments, 0)::BIGINT AS shipments, coalesce(c.share, 0.0) AS share,
+       CASE WHEN EXISTS (SELECT 1 FROM rm r WHERE {_SAME_ROUTE.format(a="r", b="k")}
+                         AND (r.month + INTERVAL 1 MONTH)::DATE = k.month)
+            THEN coalesce(p.prev_share, 0.0) END AS prev_share,
+       coalesce(c.share, 0.0) - CASE WHEN EXISTS (SELECT 1 FROM rm r WHERE {_SAME_ROUTE.format(a="r", b="k")}
+                         AND (r.month + INTERVAL 1 MONTH)::DATE = k.month)
+            THEN coalesce(p.prev_share, 0.0) END AS share_change
+FROM k
+LEFT JOIN cur c ON {_SAME_ROUTE.format(a="c", b="k")} AND c.month = k.month AND c.carrier_id = k.carrier_id
+LEFT JOIN prev p ON {_SAME_ROUTE.format(a="p", b="k")} AND p.month = k.month AND p.carrier_id = k.carrier_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -767,4 +802,5 @@ REFERENCE_SQL: dict[str, str] = {
     "stale_in_transit_shipments": STALE_IN_TRANSIT_SHIPMENTS_SQL,
     "carrier_country_coverage": CARRIER_COUNTRY_COVERAGE_SQL,
     "customer_churn_by_month": CUSTOMER_CHURN_BY_MONTH_SQL,
+    "carrier_lane_changes": CARRIER_LANE_CHANGES_SQL,
 }

@@ -180,6 +180,11 @@ def stale_in_transit_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.stale_in_transit_shipments(published(spark, raw_dir).fact())
 
 
+def carrier_lane_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each carrier's monthly share of every route it serves, against the month before."""
+    return analytics.carrier_lane_changes(_base(spark, raw_dir))
+
+
 def carrier_country_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each carrier's shipments, revenue and share in every customer country it serves."""
     return analytics.carrier_country_coverage(_base(spark, raw_dir))

@@ -209,3 +209,36 @@ def test_customer_churn_small_case(spark):
         dt.date(2024, 4, 1): (1, 1, False),
         dt.date(2024, 6, 1): (1, 1, False),
     }
+
+
+def test_carrier_lane_changes_small_case(spark):
+    from cargolake.operators.analytics import carrier_lane_changes
+
+    d = dt.datetime
+
+    def row(sid, carrier, day, origin="A"):
+        return (sid, "CUS-1", "PRD-1", carrier, origin, "B", "SEA", "DELIVERED", day, 1.0, T1, "/a.csv", T1, 2)
+
+    base = spark.createDataFrame(
+        [
+            row("S1", "CR-1", d(2024, 1, 3)),
+            row("S2", "CR-2", d(2024, 1, 4)),
+            row("S3", "CR-1", d(2024, 2, 5)),  # CR-2 drops out in February, CR-1 takes it all
+            row("S4", "CR-3", d(2024, 4, 1)),  # March has no shipments on the route
+            row("S5", "CR-1", d(2024, 1, 9), origin=None),  # a route with no origin port
+        ],
+        FACT_DDL,
+    )
+    got = {
+        (r["origin_port"], r["month"], r["carrier_id"]): (r["shipments"], r["share"], r["prev_share"], r["share_change"])
+        for r in carrier_lane_changes(base).collect()
+    }
+    jan, feb, apr = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 4, 1)
+    assert got == {
+        ("A", jan, "CR-1"): (1, 0.5, None, None),
+        ("A", jan, "CR-2"): (1, 0.5, None, None),
+        ("A", feb, "CR-1"): (1, 1.0, 0.5, 0.5),
+        ("A", feb, "CR-2"): (0, 0.0, 0.5, -0.5),
+        ("A", apr, "CR-3"): (1, 1.0, None, None),
+        (None, jan, "CR-1"): (1, 1.0, None, None),
+    }
