@@ -21,7 +21,7 @@ from cargolake.operators.marts import (
     row_count,
     status_count,
 )
-from cargolake.operators.ordering import global_positions, rank_in_groups
+from cargolake.operators.ordering import POSITION, global_positions, rank_in_groups
 
 UNKNOWN_STATUS = "UNKNOWN"
 
@@ -513,16 +513,19 @@ def group_medians(df: DataFrame, groups: list[str], value: str, name: str) -> Da
     """Exact median of ``value`` per group (NULL group keys as values): the middle value, or
     the mean of the two middle values for an even count.
 
-    The rows are ranked within their group from a range-partitioned sort, so
-    a group holding most of the rows is split over many tasks; only the one or
-    two middle rows of each group are then aggregated.
+    Rows get global positions in (group, value) order from a range-partitioned
+    sort, so a group holding most of the rows is split over many tasks. Each
+    group's first position and size (one row per group) give the positions of
+    its one or two middle rows, which are fetched with a join on the position,
+    a unique key.
     """
-    ranked = rank_in_groups(
-        df.select(*groups, value), groups, [F.col(value).asc()], row_number="_rn", group_size="_size"
-    )
-    lower = F.floor((F.col("_size") + 1) / 2)
-    upper = F.ceil((F.col("_size") + 1) / 2)
-    middle = ranked.filter((F.col("_rn") == lower) | (F.col("_rn") == upper))
+    pos = global_positions(df.select(*groups, value), [F.col(g).asc() for g in groups] + [F.col(value).asc()])
+    spans = pos.groupBy(*groups).agg(F.min(POSITION).alias("_start"), F.count(F.lit(1)).alias("_size"))
+    half = F.floor((F.col("_size") - 1) / 2).cast("long")
+    lower = F.col("_start") + half
+    upper = F.col("_start") + F.col("_size") - 1 - half
+    middle_positions = spans.select(F.explode(F.array_distinct(F.array(lower, upper))).alias(POSITION))
+    middle = pos.join(middle_positions, POSITION)
     return middle.groupBy(*groups).agg(F.avg(value).alias(name))
 
 
