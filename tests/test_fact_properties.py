@@ -81,3 +81,41 @@ def test_fact_load_matches_brute_force(spark, seed, n, parts):
     assert wh.audit().count() == want_audit
     ids = [r[0] for r in fact]
     assert len(ids) == len(set(ids))
+
+
+CUSTOMER_SCHEMA = (
+    "customer_id string, customer_name string, country string, city string, tier string,"
+    " ingestion_time timestamp, source_file string, file_modified timestamp, line_no int"
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), n=st.integers(1, 40))
+def test_staged_dimension_loads_match_brute_force(spark, seed, n):
+    rnd = random.Random(seed)
+    # Made-up customer versions: ids in several spellings, names and countries that change or vanish.
+    rows = []
+    for i in range(n):
+        load = rnd.randrange(3)
+        at = T0 + dt.timedelta(days=load)
+        rows.append(
+            (rnd.choice(["c1", " C1", "C2", None, "C3 "]), rnd.choice(["acme", "ACME ltd", None]),
+             rnd.choice(["india", None, "Germany "]), "pune", rnd.choice([None, "gold"]),
+             at, f"/c/{load}.csv", at, i + 2)
+        )
+    raw = spark.createDataFrame(rows, CUSTOMER_SCHEMA).repartition(rnd.choice([1, 4]))
+    wh = FreightWarehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for load in range(3):
+        wh.load_dimension("dim_customer", raw.filter(raw.ingestion_time <= T0 + dt.timedelta(days=load)))
+    got = sorted(
+        (tuple(r) for r in wh.dimension("dim_customer").select("customer_id", "source_file", "line_no").collect()),
+        key=str,
+    )
+    newest = {}
+    for r in rows:
+        k = None if r[0] is None else r[0].strip(" ").upper()
+        order = (r[5], r[7], r[6], r[8])
+        if k not in newest or order > newest[k][0]:
+            newest[k] = (order, r)
+    want = sorted(((k, r[6], r[8]) for k, (_, r) in newest.items()), key=str)
+    assert got == want
