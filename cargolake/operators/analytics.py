@@ -476,6 +476,39 @@ def carrier_lane_changes(base: DataFrame) -> DataFrame:
     )
 
 
+def port_pair_seasonality(base: DataFrame) -> DataFrame:
+    """Per route and calendar month of the year: dated shipments, the years observed for that
+    month, the average per observed year, and the month's share of the route's shipments.
+
+    A year counts as observed for a month when any route shipped in that month
+    of that year, so a route's quiet months average in as zero. The observed
+    years per month form a table of at most twelve rows; the route's total
+    comes from a window over its (at most twelve) month rows.
+    """
+    route = ["origin_port", "destination_port"]
+    dated = _dated(base).select(
+        *route,
+        F.year("shipment_date").alias("_year"),
+        F.month("shipment_date").cast("int").alias("month_of_year"),
+    )
+    observed = (
+        dated.select("_year", "month_of_year")
+        .distinct()
+        .groupBy("month_of_year")
+        .agg(F.count(F.lit(1)).alias("years"))
+    )
+    per = dated.groupBy(*route, "month_of_year").agg(row_count().alias("shipments"))
+    route_total = F.sum("shipments").over(Window.partitionBy(*route))
+    return per.join(F.broadcast(observed), "month_of_year").select(
+        *route,
+        "month_of_year",
+        "shipments",
+        "years",
+        (F.col("shipments") / F.col("years")).alias("avg_shipments"),
+        (F.col("shipments") / route_total).alias("route_share"),
+    )
+
+
 def missing_shipment_days(fact: DataFrame) -> DataFrame:
     """Calendar days between the first and last shipment date with no shipment."""
     days = _dated(fact).select(F.to_date("shipment_date").alias("missing_date")).distinct()

@@ -735,6 +735,18 @@ FROM k
 LEFT JOIN cur c ON {_SAME_ROUTE.format(a="c", b="k")} AND c.month = k.month AND c.carrier_id = k.carrier_id
 LEFT JOIN prev p ON {_SAME_ROUTE.format(a="p", b="k")} AND p.month = k.month AND p.carrier_id = k.carrier_id"""
 
+PORT_PAIR_SEASONALITY_SQL = f"""WITH {_BASE},
+d AS (
+    SELECT origin_port, destination_port, year(shipment_date) AS y, month(shipment_date)::INTEGER AS month_of_year
+    FROM base WHERE shipment_date IS NOT NULL
+),
+obs AS (SELECT month_of_year, count(DISTINCT y) AS years FROM d GROUP BY 1),
+per AS (SELECT origin_port, destination_port, month_of_year, count(*) AS shipments FROM d GROUP BY ALL)
+SELECT per.origin_port, per.destination_port, per.month_of_year, per.shipments, obs.years,
+       per.shipments / obs.years AS avg_shipments,
+       per.shipments / sum(per.shipments) OVER (PARTITION BY per.origin_port, per.destination_port) AS route_share
+FROM per JOIN obs USING (month_of_year)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -803,4 +815,5 @@ REFERENCE_SQL: dict[str, str] = {
     "carrier_country_coverage": CARRIER_COUNTRY_COVERAGE_SQL,
     "customer_churn_by_month": CUSTOMER_CHURN_BY_MONTH_SQL,
     "carrier_lane_changes": CARRIER_LANE_CHANGES_SQL,
+    "port_pair_seasonality": PORT_PAIR_SEASONALITY_SQL,
 }

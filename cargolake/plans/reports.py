@@ -185,6 +185,11 @@ def carrier_lane_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.carrier_lane_changes(_base(spark, raw_dir))
 
 
+def port_pair_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shipments per route and calendar month of the year, averaged over observed years."""
+    return analytics.port_pair_seasonality(_base(spark, raw_dir))
+
+
 def carrier_country_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each carrier's shipments, revenue and share in every customer country it serves."""
     return analytics.carrier_country_coverage(_base(spark, raw_dir))

@@ -242,3 +242,33 @@ def test_carrier_lane_changes_small_case(spark):
         ("A", apr, "CR-3"): (1, 1.0, None, None),
         (None, jan, "CR-1"): (1, 1.0, None, None),
     }
+
+
+def test_port_pair_seasonality_small_case(spark):
+    from cargolake.operators.analytics import port_pair_seasonality
+
+    d = dt.datetime
+
+    def row(sid, day, origin="A"):
+        return (sid, "CUS-1", "PRD-1", "CR-001", origin, "B", "SEA", "DELIVERED", day, 1.0, T1, "/a.csv", T1, 2)
+
+    base = spark.createDataFrame(
+        [
+            row("S1", d(2023, 1, 3)),
+            row("S2", d(2024, 1, 4)),
+            row("S3", d(2024, 1, 5)),
+            row("S4", d(2024, 7, 1)),
+            row("S5", d(2023, 7, 9), origin="Z"),  # another route makes July 2023 observed
+            row("S6", None),
+        ],
+        FACT_DDL,
+    )
+    got = {
+        (r["origin_port"], r["month_of_year"]): (r["shipments"], r["years"], r["avg_shipments"], r["route_share"])
+        for r in port_pair_seasonality(base).collect()
+    }
+    assert got == {
+        ("A", 1): (3, 2, 1.5, 0.75),
+        ("A", 7): (1, 2, 0.5, 0.25),
+        ("Z", 7): (1, 2, 0.5, 1.0),
+    }
