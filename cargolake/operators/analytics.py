@@ -509,6 +509,28 @@ def port_pair_seasonality(base: DataFrame) -> DataFrame:
     )
 
 
+def carrier_route_concentration(base: DataFrame) -> DataFrame:
+    """Per route and calendar month: carriers, dated shipments, the top carrier's share and the
+    concentration index (sum of squared carrier shares; 1 when one carrier has everything).
+
+    Both steps are aggregations reduced map-side: per (route, month, carrier),
+    then per (route, month) with the index as sum(n^2) / sum(n)^2.
+    """
+    route = ["origin_port", "destination_port"]
+    per = (
+        _dated(base)
+        .groupBy(*route, _month().alias("month"), "carrier_id")
+        .agg(row_count().alias("_n"))
+    )
+    total = F.sum("_n")
+    return per.groupBy(*route, "month").agg(
+        F.count(F.lit(1)).alias("carriers"),
+        total.cast("long").alias("shipments"),
+        (F.max("_n") / total).alias("top_share"),
+        (F.sum(F.col("_n") * F.col("_n")) / (total * total)).alias("concentration"),
+    )
+
+
 def missing_shipment_days(fact: DataFrame) -> DataFrame:
     """Calendar days between the first and last shipment date with no shipment."""
     days = _dated(fact).select(F.to_date("shipment_date").alias("missing_date")).distinct()

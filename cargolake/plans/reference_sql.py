@@ -747,6 +747,16 @@ SELECT per.origin_port, per.destination_port, per.month_of_year, per.shipments,
        per.shipments / sum(per.shipments) OVER (PARTITION BY per.origin_port, per.destination_port) AS route_share
 FROM per JOIN obs USING (month_of_year)"""
 
+CARRIER_ROUTE_CONCENTRATION_SQL = f"""WITH {_BASE},
+per AS (
+    SELECT origin_port, destination_port, date_trunc('month', shipment_date)::DATE AS month, carrier_id,
+           count(*) AS n
+    FROM base WHERE shipment_date IS NOT NULL GROUP BY ALL
+)
+SELECT origin_port, destination_port, month, count(*) AS carriers, sum(n)::BIGINT AS shipments,
+       max(n) / sum(n) AS top_share, sum(n * n) / (sum(n) * sum(n)) AS concentration
+FROM per GROUP BY ALL"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -816,4 +826,5 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_churn_by_month": CUSTOMER_CHURN_BY_MONTH_SQL,
     "carrier_lane_changes": CARRIER_LANE_CHANGES_SQL,
     "port_pair_seasonality": PORT_PAIR_SEASONALITY_SQL,
+    "carrier_route_concentration": CARRIER_ROUTE_CONCENTRATION_SQL,
 }

@@ -190,6 +190,11 @@ def port_pair_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.port_pair_seasonality(_base(spark, raw_dir))
 
 
+def carrier_route_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How much each route depends on one carrier, per month."""
+    return analytics.carrier_route_concentration(_base(spark, raw_dir))
+
+
 def carrier_country_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each carrier's shipments, revenue and share in every customer country it serves."""
     return analytics.carrier_country_coverage(_base(spark, raw_dir))
