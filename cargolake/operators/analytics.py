@@ -593,37 +593,60 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(right, cond).select(left["*"], *[right[c] for c in extra])
 
 
-def freight_cost_outliers(fact: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Shipments whose cost is far from the median cost of their route and mode.
-
-    Robust z-score against the group median and the median absolute deviation
-    (MAD): ``(cost - median) / (1.4826 * MAD)``, for groups whose MAD is above
-    0. Both medians are exact and come from :func:`group_medians`. The
-    per-group results have one row per group, so joining them back cannot
-    multiply rows.
+# Scales the median absolute deviation to a standard deviation for normally distributed values.
+MAD_SCALE = 1.4826
+OUTLIER_Z = 3.5
+
+
+def robust_outliers(
+    df: DataFrame, groups: list[str], value: str, median_name: str, threshold: float = OUTLIER_Z
+) -> DataFrame:
+    """Rows of ``df`` whose ``value`` has an absolute robust z-score above ``threshold``.
+
+    The score is ``(value - median) / (1.4826 * MAD)`` against the group's
+    median and median absolute deviation (MAD), for groups whose MAD is above
+    0; NULL group keys are values. Both medians are exact and come from
+    :func:`group_medians`; the per-group results have one row per group, so
+    joining them back cannot multiply rows. Adds ``median_name`` and
+    ``robust_z``.
     """
-    group = ["origin_port", "destination_port", "shipment_mode"]
-    priced = fact.filter(F.col("freight_cost_usd") > 0).select(
-        "shipment_id", *group, "freight_cost_usd"
-    )
-    medians = group_medians(priced, group, "freight_cost_usd", "route_median")
-    deviations = _null_safe_join(priced, medians, group).withColumn(
-        "_dev", F.abs(F.col("freight_cost_usd") - F.col("route_median"))
+    medians = group_medians(df, groups, value, median_name)
+    deviations = _null_safe_join(df, medians, groups).withColumn(
+        "_dev", F.abs(F.col(value) - F.col(median_name))
     )
-    mads = group_medians(deviations, group, "_dev", "_mad")
+    mads = group_medians(deviations, groups, "_dev", "_mad")
     scored = (
-        _null_safe_join(deviations, mads, group)
+        _null_safe_join(deviations, mads, groups)
         .filter(F.col("_mad") > 0)
         .withColumn(
-            "robust_z",
-            (F.col("freight_cost_usd") - F.col("route_median")) / (F.lit(1.4826) * F.col("_mad")),
+            "robust_z", (F.col(value) - F.col(median_name)) / (F.lit(MAD_SCALE) * F.col("_mad"))
         )
     )
-    return scored.filter(F.abs("robust_z") > threshold).select(
+    return scored.filter(F.abs("robust_z") > threshold).drop("_dev", "_mad")
+
+
+def freight_cost_outliers(fact: DataFrame, threshold: float = OUTLIER_Z) -> DataFrame:
+    """Shipments with a cost above 0 far from the median cost of their route and mode."""
+    group = ["origin_port", "destination_port", "shipment_mode"]
+    priced = fact.filter(F.col("freight_cost_usd") > 0).select(
+        "shipment_id", *group, "freight_cost_usd"
+    )
+    return robust_outliers(priced, group, "freight_cost_usd", "route_median", threshold).select(
         "shipment_id", *group, "freight_cost_usd", "route_median", "robust_z"
     )
 
 
+def product_weight_outliers(products: DataFrame, threshold: float = OUTLIER_Z) -> DataFrame:
+    """Dimension products with a weight above 0 far from the median weight of their category,
+    such as a weight entered in grams instead of kilograms."""
+    weighed = products.filter(F.col("weight_kg") > 0).select(
+        "product_id", "product_name", "category", F.col("weight_kg").cast("double").alias("weight_kg")
+    )
+    return robust_outliers(weighed, ["category"], "weight_kg", "category_median", threshold).select(
+        "product_id", "product_name", "category", "weight_kg", "category_median", "robust_z"
+    )
+
+
 def orphan_shipments(
     fact: DataFrame, customers: DataFrame, products: DataFrame, carriers: DataFrame
 ) -> DataFrame:

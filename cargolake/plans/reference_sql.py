@@ -757,6 +757,18 @@ SELECT origin_port, destination_port, month, count(*) AS carriers, sum(n)::BIGIN
        max(n) / sum(n) AS top_share, sum(n * n) / (sum(n) * sum(n)) AS concentration
 FROM per GROUP BY ALL"""
 
+PRODUCT_WEIGHT_OUTLIERS_SQL = f"""WITH {_DIMS},
+p AS (SELECT product_id, product_name, category, weight_kg::DOUBLE AS weight_kg FROM dim_product WHERE weight_kg > 0),
+m AS (SELECT category, median(weight_kg) AS med FROM p GROUP BY 1),
+j AS (SELECT p.*, m.med FROM p JOIN m ON p.category IS NOT DISTINCT FROM m.category),
+d AS (SELECT category, median(abs(weight_kg - med)) AS mad FROM j GROUP BY 1),
+s AS (
+    SELECT j.*, (j.weight_kg - j.med) / (1.4826 * d.mad) AS z
+    FROM j JOIN d ON j.category IS NOT DISTINCT FROM d.category WHERE d.mad > 0
+)
+SELECT product_id, product_name, category, weight_kg, med AS category_median, z AS robust_z
+FROM s WHERE abs(z) > 3.5"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -827,4 +839,5 @@ REFERENCE_SQL: dict[str, str] = {
     "carrier_lane_changes": CARRIER_LANE_CHANGES_SQL,
     "port_pair_seasonality": PORT_PAIR_SEASONALITY_SQL,
     "carrier_route_concentration": CARRIER_ROUTE_CONCENTRATION_SQL,
+    "product_weight_outliers": PRODUCT_WEIGHT_OUTLIERS_SQL,
 }

@@ -159,6 +159,11 @@ def freight_cost_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.freight_cost_outliers(published(spark, raw_dir).fact())
 
 
+def product_weight_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products whose weight is far from the median weight of their category."""
+    return analytics.product_weight_outliers(published(spark, raw_dir).dimension("dim_product"))
+
+
 def orphan_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = published(spark, raw_dir)
     return analytics.orphan_shipments(
