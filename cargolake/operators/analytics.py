@@ -531,6 +531,32 @@ def carrier_route_concentration(base: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohort_retention(base: DataFrame) -> DataFrame:
+    """Customers grouped by the calendar month of their first dated shipment (the cohort), and
+    per later month how many of them shipped, with their share of the cohort.
+
+    Work is on distinct (customer, month) pairs, at most one per customer and
+    calendar month, so a customer with a large share of the shipments adds
+    no more rows than any other. Month 0 is the cohort month itself.
+    """
+    active = _dated(base).select("customer_id", _month().alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months_since = (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int")
+    per = (
+        active.join(first, "customer_id")
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return per.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def missing_shipment_days(fact: DataFrame) -> DataFrame:
     """Calendar days between the first and last shipment date with no shipment."""
     days = _dated(fact).select(F.to_date("shipment_date").alias("missing_date")).distinct()

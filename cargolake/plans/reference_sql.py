@@ -769,6 +769,24 @@ s AS (
 SELECT product_id, product_name, category, weight_kg, med AS category_median, z AS robust_z
 FROM s WHERE abs(z) > 3.5"""
 
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {_BASE},
+a AS (
+    SELECT DISTINCT customer_id, date_trunc('month', shipment_date)::DATE AS month
+    FROM base WHERE shipment_date IS NOT NULL
+),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY 1),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+per AS (
+    SELECT f.cohort_month,
+           ((year(a.month) * 12 + month(a.month)) - (year(f.cohort_month) * 12 + month(f.cohort_month)))::INTEGER
+               AS months_since,
+           count(*) AS active_customers
+    FROM a JOIN f USING (customer_id) GROUP BY 1, 2
+)
+SELECT per.cohort_month, per.months_since, sz.cohort_size, per.active_customers,
+       per.active_customers / sz.cohort_size AS retention
+FROM per JOIN sz USING (cohort_month)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -840,4 +858,5 @@ REFERENCE_SQL: dict[str, str] = {
     "port_pair_seasonality": PORT_PAIR_SEASONALITY_SQL,
     "carrier_route_concentration": CARRIER_ROUTE_CONCENTRATION_SQL,
     "product_weight_outliers": PRODUCT_WEIGHT_OUTLIERS_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
 }

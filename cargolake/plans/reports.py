@@ -114,6 +114,11 @@ def monthly_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.monthly_active_customers(_base(spark, raw_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly cohorts of customers by first shipment and their retention in later months."""
+    return analytics.customer_cohort_retention(_base(spark, raw_dir))
+
+
 def customer_churn_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Active customers per month and those who ship in none of the next three months."""
     return analytics.customer_churn_by_month(_base(spark, raw_dir))

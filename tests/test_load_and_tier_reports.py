@@ -272,3 +272,35 @@ def test_port_pair_seasonality_small_case(spark):
         ("A", 7): (1, 2, 0.5, 0.25),
         ("Z", 7): (1, 2, 0.5, 1.0),
     }
+
+
+def test_customer_cohort_retention_small_case(spark):
+    from cargolake.operators.analytics import customer_cohort_retention
+
+    d = dt.datetime
+
+    def row(sid, customer, day):
+        return (sid, customer, "PRD-1", "CR-001", "A", "B", "SEA", "DELIVERED", day, 1.0, T1, "/a.csv", T1, 2)
+
+    base = spark.createDataFrame(
+        [
+            row("S1", "C1", d(2024, 1, 3)),
+            row("S2", "C1", d(2024, 1, 9)),   # twice in the cohort month: counted once
+            row("S3", "C1", d(2024, 3, 1)),
+            row("S4", "C2", d(2024, 1, 20)),
+            row("S5", "C3", d(2023, 12, 31)),
+            row("S6", "C3", d(2024, 1, 2)),
+            row("S7", "C4", None),            # undated only: in no cohort
+        ],
+        FACT_DDL,
+    )
+    got = {
+        (r["cohort_month"], r["months_since"]): (r["cohort_size"], r["active_customers"], r["retention"])
+        for r in customer_cohort_retention(base).collect()
+    }
+    assert got == {
+        (dt.date(2024, 1, 1), 0): (2, 2, 1.0),
+        (dt.date(2024, 1, 1), 2): (2, 1, 0.5),
+        (dt.date(2023, 12, 1), 0): (1, 1, 1.0),
+        (dt.date(2023, 12, 1), 1): (1, 1, 1.0),
+    }
