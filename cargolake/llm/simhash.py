@@ -248,12 +248,9 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_distanc
     per_print = keyed.groupBy("fingerprint").agg(first)
     kept = per_print.join(groups, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
     copies = keyed.groupBy("doc_id", "row").agg(F.count(F.lit(1)).alias("copies"))
-    kept = staged(
-        kept.join(
-            copies, F.col("first.doc_id").eqNullSafe(copies["doc_id"]) & (F.col("first.row") == copies["row"])
-        ).select(copies["row"], copies["doc_id"], "copies"),
-        "kept",
-    )
+    first_row = kept.select(F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("first_row"))
+    same_row = F.col("first_id").eqNullSafe(F.col("doc_id")) & (F.col("first_row") == F.col("row"))
+    kept = staged(first_row.join(copies, same_row).select("doc_id", "row", "copies"), "kept")
 
     # Names longer than any column of the input cannot clash with one.
     free = "_" * max(map(len, documents.columns))

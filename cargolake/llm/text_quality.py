@@ -124,8 +124,9 @@ def judged(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     gaps = F.zip_with("repeated", following, lambda a, b: F.least(F.lit(3).cast("long"), b - a))
 
     filled = F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = repeated.select(
-        "row",
+    # A generator keeps filters on its columns above it. Pushed further down,
+    # they would compute the arrays anew for each element that a lambda looks at.
+    counts = F.struct(
         "n_words",
         "word_chars",
         F.length(F.regexp_replace(text, f"[^{_SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
@@ -133,6 +134,7 @@ def judged(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap).alias("n_repeat_words"),
         F.array_join(passing_lines(F.col("lines"), rules), "\n").alias("clean_text"),
     )
+    counted = repeated.select("row", F.inline(F.array(counts)))
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
