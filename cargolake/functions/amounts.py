@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_TEXT = r"(?i)^[+-]?nan$"
-POS_INF_TEXT = r"(?i)^\+?infinity$"
-NEG_INF_TEXT = r"(?i)^-infinity$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN_TEXT = r"(?i)^[+-]?nan\z"
+POS_INF_TEXT = r"(?i)^\+?infinity\z"
+NEG_INF_TEXT = r"(?i)^-infinity\z"
 
 
 def _col(c: Column | str) -> Column:

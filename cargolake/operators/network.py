@@ -9,11 +9,11 @@ than shipments.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 10_000
-
 
 def port_links(fact: DataFrame) -> DataFrame:
     """Distinct directed links (src, dst) of fact rows with both ports present."""
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = both.distinct().checkpoint()
     labels = both.select(F.col("src").alias("port")).distinct().withColumn("component", F.col("port"))
     labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = both.join(labels, both["src"] == labels["port"]).select(
             F.col("dst").alias("port"), F.col("component")
         )
@@ -69,7 +69,7 @@ def hop_distances(links: DataFrame, hub: str) -> DataFrame:
     links = links.checkpoint()
     reached = spark.createDataFrame([(hub, 0)], "port string, hops int")
     frontier = reached
-    for hops in range(1, MAX_ROUNDS):
+    for hops in count(1):
         step = (
             links.join(frontier, links["src"] == frontier["port"])
             .select(F.col("dst").alias("port"))

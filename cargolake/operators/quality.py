@@ -168,7 +168,7 @@ def ambiguous_shipment_dates(raw: DataFrame) -> DataFrame:
     text = F.trim(F.col("shipment_date"))
     texts = (
         raw.select(text.alias("raw_text"))
-        .filter(F.col("raw_text").rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"))
+        .filter(F.col("raw_text").rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"))
         .groupBy("raw_text")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

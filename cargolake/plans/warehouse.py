@@ -6,16 +6,19 @@
   ``dim_customer``, ``dim_product``, ``dim_carrier``;
 * gold: ``base`` and the four summaries.
 
-Silver loads are incremental. Progress is the newest load time already in a
-table: a load reads only raw rows that arrived after it (a filter that
-reaches the Parquet scan), so a rerun on unchanged input writes nothing, and
-a feed split into ordered loads gives the same tables as one load.
+Silver loads are incremental. Progress is counted per landed file: a load takes
+the files (load time and path) that the tables do not hold yet or that have
+grown, however early their load time. So a rerun on unchanged input writes
+nothing, and a feed split into loads in any order gives the same tables as one
+load.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +33,23 @@ from cargolake.operators.cleanse import (
     clean_shipments,
 )
 from cargolake.operators.star import shipment_base
-from cargolake.operators.upsert import touched, untouched, upsert
-from cargolake.operators.versions import ROW_IDENTITY, latest_per_key, split_versions
+from cargolake.operators.upsert import touched, untouched
+from cargolake.operators.versions import (
+    COPIES,
+    ROW_IDENTITY,
+    collapse_copies,
+    expand_copies,
+    latest_per_key,
+    split_versions,
+)
 from cargolake.session import configure
 from cargolake.sources.store import TableStore
 
 FACT = "shipments_silver"
 AUDIT = "shipments_duplicates_audit"
 LOAD_MARK = "_load_mark"
+# What names one landed file.
+_FILE = ["ingestion_time", "source_file"]
 
 
 @dataclass(frozen=True)
@@ -93,7 +105,10 @@ class FreightWarehouse:
         return self.store.read(FACT).select(*FACT_COLUMNS)
 
     def audit(self) -> DataFrame:
-        return self.store.read(AUDIT).select(*FACT_COLUMNS)
+        """Every raw row that is not in the fact, repeats included."""
+        rows = self.store.read(AUDIT)
+        done = self.store.loads(FACT).withColumnRenamed("load", LOAD_MARK)
+        return rows.join(done, LOAD_MARK, "left_semi").select(*FACT_COLUMNS)
 
     def dimension(self, name: str) -> DataFrame:
         return self.store.read(name)
@@ -101,26 +116,32 @@ class FreightWarehouse:
     def base(self) -> DataFrame:
         return self.store.read("base")
 
-    def _loaded_through(self, name: str):
-        """Newest load time in a table, or None when the table does not exist.
+    def _changed_files(self, raw: DataFrame, stored: DataFrame) -> DataFrame:
+        """(ingestion_time, source_file, new): files with rows that ``stored`` lacks; ``new`` if it lacks them all.
 
-        Loads record it in the table's commit log, so it is read from there;
-        only a table written without it is scanned.
+        ``stored`` has the columns of ``_FILE`` and ``rows``. Only two columns of the
+        raw feed are read for this.
         """
-        if not self.store.exists(name):
-            return None
-        recorded = self.store.mark(name)
-        if recorded is not None:
-            return recorded
-        return self.store.read(name).agg(F.max("ingestion_time")).first()[0]
-
-    @staticmethod
-    def _later(a, b):
-        return b if a is None else a if b is None else max(a, b)
+        found = raw.groupBy(*_FILE).agg(F.count(F.lit(1)).alias("found")).alias("f")
+        held = stored.groupBy(*_FILE).agg(F.sum("rows").alias("held")).alias("h")
+        same = reduce(lambda a, b: a & b, [F.col(f"f.{c}").eqNullSafe(F.col(f"h.{c}")) for c in _FILE])
+        return (
+            found.join(held, same, "left")
+            .filter(F.col("found") > F.coalesce("held", F.lit(0)))
+            .select(*[F.col(f"f.{c}").alias(c) for c in _FILE], F.col("held").isNull().alias("new"))
+            .checkpoint()
+        )
 
     @staticmethod
-    def _after(rows: DataFrame, mark) -> DataFrame:
-        return rows if mark is None else rows.filter(F.col("ingestion_time") > F.lit(mark))
+    def _rows_of(raw: DataFrame, files: DataFrame) -> DataFrame | None:
+        """The raw rows of ``files``, or None if there are none. The earliest load time reaches the scan."""
+        first, times, n = files.agg(
+            F.min("ingestion_time"), F.count("ingestion_time"), F.count(F.lit(1))
+        ).first()
+        if n == 0:
+            return None
+        rows = raw if times < n else raw.filter(F.col("ingestion_time") >= F.lit(first))
+        return touched(rows, files, _FILE)
 
     # -- silver --------------------------------------------------------------
 
@@ -129,39 +150,32 @@ class FreightWarehouse:
     ) -> LoadReport:
         """Clean the new raw shipments, keep the newest version per id, upsert the fact.
 
-        With ``incremental`` only rows newer than the fact's newest load are
-        read. Rows stored for the same ids by earlier loads are skipped, and a
-        retried load does not audit a row twice, so a replayed or re-delivered
-        load changes nothing. Every row that loses
-        deduplication, whether a superseded fact row or an older or repeated
-        incoming row, is appended to the audit once, before the fact is written.
+        With ``incremental`` the rows of new files are loaded, and of grown files
+        the rows that are not stored yet. Without it every row given is new, as in
+        a stream's batch. A load named by ``load_id`` is done once; its replay
+        changes nothing.
+
+        Every row that loses deduplication, whether a superseded fact row or an
+        older or repeated incoming one, is appended to the audit before the fact
+        is written. The audit shows only rows of loads that reached the fact, so
+        a load that failed in between leaves no trace.
         """
         exists = self.store.exists(FACT)
-        stored_mark = self._loaded_through(FACT) if exists else None
-        mark = stored_mark if incremental else None
-        incoming = self._after(clean_shipments(raw_shipments), mark)
-        newest = incoming.agg(F.max("ingestion_time")).first()[0]
-        if load_id is None:
-            load_id = "none" if newest is None else newest.isoformat()
+        if exists and load_id and not self.store.loads(FACT).filter(F.col("load").startswith(f"{load_id}/")).isEmpty():
+            return LoadReport(FACT, 0, False)
+        load = f"{load_id or 'load'}/{uuid.uuid4().hex}"
         fact = self.fact() if exists else None
-        audit = self.store.read(AUDIT) if self.store.exists(AUDIT) else None
-        # Rows stored for these ids by earlier loads (in the fact or the audit) are skipped.
-        # Rows this same load already audited (a retry) are not audited again; copies of
-        # one line can be audited by different loads, so the two checks stay apart.
-        audited = None if audit is None else touched(audit, incoming, ["shipment_id"])
-        audited_here = None if audited is None else audited.filter(F.col(LOAD_MARK) == F.lit(load_id))
-        if fact is not None:
-            known = touched(fact, incoming, ["shipment_id"]).select(*ROW_IDENTITY)
-            if audited is not None:
-                earlier = audited.filter(F.col(LOAD_MARK) != F.lit(load_id))
-                known = known.unionByName(earlier.select(*ROW_IDENTITY))
-            incoming = incoming.join(known, ROW_IDENTITY, "left_anti")
-        incoming = incoming.persist()
-        cached = [incoming]
+        if incremental and fact is not None:
+            incoming = self._unloaded(raw_shipments, fact.unionByName(self.audit()))
+            if incoming is None:
+                return LoadReport(FACT, 0, False)
+        else:
+            incoming = clean_shipments(raw_shipments)
+        incoming = incoming.checkpoint()
+        cached: list[DataFrame] = []
         try:
-            if newest is None or incoming.isEmpty():
-                empty = incoming.withColumn(LOAD_MARK, F.lit(load_id))
-                self.store.create_if_absent(AUDIT, empty)
+            if incoming.isEmpty():
+                self.store.create_if_absent(AUDIT, incoming.withColumn(LOAD_MARK, F.lit(load)))
                 self.store.create_if_absent(FACT, incoming.select(*FACT_COLUMNS))
                 return LoadReport(FACT, 0, False)
 
@@ -180,34 +194,53 @@ class FreightWarehouse:
                 new_fact = untouched(fact, winners, ["shipment_id"]).unionByName(merged_winners)
                 losers = losers.unionByName(superseded)
 
-            losers = losers.withColumn(LOAD_MARK, F.lit(load_id))
-            if audited_here is not None:
-                losers = losers.join(audited_here.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
-            self.store.append(AUDIT, losers)
-            self.store.overwrite(
-                FACT, new_fact.select(*FACT_COLUMNS), mark=self._later(stored_mark, newest)
-            )
+            self.store.append(AUDIT, losers.withColumn(LOAD_MARK, F.lit(load)))
+            self.store.overwrite(FACT, new_fact.select(*FACT_COLUMNS), load=load)
             return LoadReport(FACT, -1, True)
         finally:
             for frame in cached:
                 frame.unpersist()
 
+    def _unloaded(self, raw: DataFrame, stored: DataFrame) -> DataFrame | None:
+        """Cleaned raw shipments that ``stored`` lacks, or None if it has them all."""
+        files = self._changed_files(raw, stored.withColumn("rows", F.lit(1)))
+        rows = self._rows_of(raw, files)
+        if rows is None:
+            return None
+        grown = files.filter(~F.col("new"))
+        if grown.isEmpty():
+            return clean_shipments(rows)
+        # Of a file that has grown, each line counts as often as it is not stored yet.
+        lines = collapse_copies(touched(rows, grown, _FILE))
+        held = touched(stored, grown, _FILE).groupBy(*ROW_IDENTITY).agg(F.count(F.lit(1)).alias("_held"))
+        added = (
+            lines.join(held, ROW_IDENTITY, "left")
+            .withColumn(COPIES, F.col(COPIES) - F.coalesce("_held", F.lit(0)))
+            .filter(F.col(COPIES) > 0)
+            .select(*lines.columns)
+        )
+        whole = touched(rows, files.filter("new"), _FILE)
+        return clean_shipments(whole.unionByName(expand_copies(added)).checkpoint())
+
     def load_dimension(self, name: str, raw: DataFrame) -> LoadReport:
-        """Type-1 load: the newest version per cleaned key replaces the stored row whole."""
-        spec = DIMENSIONS[name]
-        mark = self._loaded_through(name)
-        incoming = self._after(spec.clean(raw), mark)
-        newest = incoming.agg(F.max("ingestion_time")).first()[0]
-        if newest is None:
-            if mark is None:
-                self.store.create_if_absent(name, incoming)
+        """Type-1 load: the newest version per cleaned key, stored or incoming, stays whole.
+
+        The files loaded so far are listed in a table of their own, written after
+        the dimension. A load that fails in between is repeated without harm.
+        """
+        spec, log = DIMENSIONS[name], f"{name}_files"
+        exists = self.store.exists(name)
+        found = raw.groupBy(*_FILE).agg(F.count(F.lit(1)).alias("rows"))
+        done = self.store.read(log) if self.store.exists(log) else found.limit(0)
+        rows = self._rows_of(raw, self._changed_files(raw, done))
+        if rows is None:
+            if not exists:
+                self.store.create_if_absent(name, spec.clean(raw))
             return LoadReport(name, 0, False)
-        latest = latest_per_key(incoming, spec.key)
-        if mark is None:
-            new_dim = latest
-        else:
-            new_dim = upsert(self.dimension(name), latest, [spec.key])
-        self.store.overwrite(name, new_dim.select(*incoming.columns), mark=self._later(mark, newest))
+        incoming = spec.clean(rows)
+        known = incoming if not exists else self.dimension(name).unionByName(incoming, allowMissingColumns=True)
+        self.store.overwrite(name, latest_per_key(known, spec.key).select(*incoming.columns))
+        self.store.overwrite(log, found.unionByName(done).groupBy(*_FILE).agg(F.max("rows").alias("rows")))
         return LoadReport(name, -1, True)
 
     def load_dimensions(self, customers: DataFrame, products: DataFrame, carriers: DataFrame):

@@ -28,6 +28,11 @@ _DEFAULT_SETTINGS = {
 }
 
 
+# Spark's file streams skip files much older than the newest one. Landed files
+# count however old they are, so the limit lies before any file's time.
+ANY_AGE = "100000d"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need to an existing session."""
     for key, value in _RUNTIME_SETTINGS.items():

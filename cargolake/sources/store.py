@@ -23,8 +23,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
-        # Newest load time the table holds after this commit, when the writer knows it.
-        T.StructField("mark", T.TimestampType(), True),
+        # The load that made this commit, when the writer names it.
+        T.StructField("load", T.StringType(), True),
     ]
 )
 
@@ -67,22 +67,22 @@ class TableStore:
             raise KeyError(f"table {name!r} does not exist under {self.root}")
         return self.spark.read.option("mergeSchema", "true").parquet(*paths)
 
-    def mark(self, name: str):
-        """The load-time mark recorded by the table's last commit, or None."""
-        done = self.commits(name)
-        return done[-1].mark if done else None
+    def loads(self, name: str) -> DataFrame:
+        """(load): the loads that committed to the table, one row per named commit."""
+        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log(name))
+        return log.select("load").filter(F.col("load").isNotNull())
 
-    def _commit(self, name: str, kind: str, df: DataFrame, mark=None) -> int:
+    def _commit(self, name: str, kind: str, df: DataFrame, load: str | None = None) -> int:
         done = self.commits(name)
         seq = (done[-1].seq + 1) if done else 0
         target = f"{self.path(name)}/seg={seq:06d}"
         df.write.mode("overwrite").parquet(target)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame([(seq, kind, target, now, mark)], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(seq, kind, target, now, load)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self._log(name))
         return seq
 
-    def overwrite(self, name: str, df: DataFrame, keep_columns: bool = False, mark=None) -> int:
+    def overwrite(self, name: str, df: DataFrame, keep_columns: bool = False, load: str | None = None) -> int:
         """Replace the table's rows; with ``keep_columns`` earlier columns stay, NULL-filled."""
         if keep_columns and self.exists(name):
             previous = self.read(name).limit(0)
@@ -91,15 +91,15 @@ class TableStore:
                 *df.columns,
                 *[F.lit(None).cast(previous.schema[c].dataType).alias(c) for c in extra],
             )
-        return self._commit(name, "overwrite", df, mark)
+        return self._commit(name, "overwrite", df, load)
 
-    def append(self, name: str, df: DataFrame, mark=None) -> int:
+    def append(self, name: str, df: DataFrame, load: str | None = None) -> int:
         """Add rows; the first append creates the table."""
-        return self._commit(name, "append" if self.exists(name) else "overwrite", df, mark)
+        return self._commit(name, "append" if self.exists(name) else "overwrite", df, load)
 
-    def create_if_absent(self, name: str, df: DataFrame, mark=None) -> bool:
+    def create_if_absent(self, name: str, df: DataFrame, load: str | None = None) -> bool:
         """Write ``df`` as the table only when the table does not exist yet."""
         if self.exists(name):
             return False
-        self._commit(name, "overwrite", df, mark)
+        self._commit(name, "overwrite", df, load)
         return True

@@ -165,10 +165,13 @@ def test_replayed_load_changes_nothing_and_repeats_are_audited(spark, scratch):
     wh = FreightWarehouse(spark, scratch)
     wh.load_fact(d1, incremental=False, load_id="batch-0")
     wh.load_fact(d1, incremental=False, load_id="batch-0")
-    wh.load_fact(d1, incremental=False, load_id="batch-1")
     raw = d1.count()
     assert wh.fact().count() + wh.audit().count() == raw
     assert wh.audit().filter(F.trim("shipment_id") == "S1").count() == 1
+    # The same lines in another batch are new copies, not a replay.
+    wh.load_fact(d1, incremental=False, load_id="batch-1")
+    assert wh.fact().count() + wh.audit().count() == 2 * raw
+    assert wh.audit().filter(F.trim("shipment_id") == "S1").count() == 3
 
 
 def test_no_duplicates_gives_an_empty_audit(spark, scratch):
@@ -200,20 +203,41 @@ def test_dimension_rerun_and_type1_replacement(spark, scratch):
     )
 
 
-def test_load_marks_are_recorded_and_match_the_tables(spark, scratch, two_drops):
+def test_files_in_any_order_equal_one_load(spark, scratch, two_drops):
+    """A second file of the same load time and an older load that lands late are both loaded."""
     d1, d2 = two_drops
+    twin = shipment_rows(spark, DROP_1[:2], T2, "shipments/2b.csv")
+    whole = d1.unionByName(d2).unionByName(twin)
+    one = FreightWarehouse(spark, scratch + "/one")
+    one.load_fact(whole)
+    split = FreightWarehouse(spark, scratch + "/split")
+    split.load_fact(d2)
+    split.load_fact(d2.unionByName(twin))
+    split.load_fact(whole)
+    for table in ("fact", "audit"):
+        a, b = (sorted(map(tuple, getattr(wh, table)().collect()), key=str) for wh in (one, split))
+        assert a == b
+    assert split.fact().count() + split.audit().count() == whole.count()
+    assert not split.load_fact(whole).written
+
+
+def test_grown_file_adds_only_its_new_lines(spark, scratch):
+    d1 = shipment_rows(spark, DROP_1, T1, "shipments/1.csv", repeat_line=0)
     wh = FreightWarehouse(spark, scratch)
+    wh.load_fact(d1.filter("line_no <= 3"))
     wh.load_fact(d1)
-    assert wh.store.mark("shipments_silver") == T1
-    wh.load_fact(d1.unionByName(d2))
-    assert wh.store.mark("shipments_silver") == T2
-    assert wh.fact().agg(F.max("ingestion_time")).first()[0] == T2
+    assert wh.fact().count() + wh.audit().count() == d1.count()
+
+
+def test_older_dimension_rows_do_not_replace_newer_ones(spark, scratch):
     customers, _, _ = dims(spark)
-    wh.load_dimension("dim_customer", customers.filter(F.col("ingestion_time") == T1))
-    assert wh.store.mark("dim_customer") == T1
-    # A stream batch older than the stored rows keeps the newer mark.
-    wh.load_fact(d1, incremental=False, load_id="late")
-    assert wh.store.mark("shipments_silver") == T2
+    one = FreightWarehouse(spark, scratch + "/one")
+    one.load_dimension("dim_customer", customers)
+    late = FreightWarehouse(spark, scratch + "/late")
+    late.load_dimension("dim_customer", customers.filter(F.col("ingestion_time") > T1))
+    late.load_dimension("dim_customer", customers)
+    a, b = (sorted(map(tuple, wh.dimension("dim_customer").collect()), key=str) for wh in (one, late))
+    assert a == b
 
 
 def test_load_that_fails_before_the_fact_write_recovers_on_rerun(spark, scratch, two_drops):
