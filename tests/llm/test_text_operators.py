@@ -19,7 +19,7 @@ from cargolake.llm.text_quality import clean_documents, judged
 from cargolake.llm.token_files import read_token_files, write_token_files
 
 PROSE = "The ship left the old harbour at dawn and sailed north along the coast. "
-LONG = " ".join(f"Word{i} follows word{i * 7 % 90}, and so it goes on." for i in range(60))
+LONG = " ".join(f"Word{i} follows word{i * 7 % 90} past gate{i * 3} and then it stops." for i in range(60))
 TEXTS = [
     (1, LONG),
     (2, LONG),
