@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cargolake.llm.piece_ids import WordIds
+from cargolake.llm.piece_ids import word_ids
 from cargolake.llm.staging import bound_batches
 
 _SCHEMA = (
@@ -149,7 +149,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, plan: PackingPlan
     end = plan.end_id.to_bytes(_WIDTH, "little")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds(tokenizer_path)
+        encode = word_ids(tokenizer_path)
         packer = _Packer(TaskContext.get().partitionId(), plan)
         schema = pa.schema(
             [(n, pa.int32() if n == "context" else pa.int64()) for n in (c.split()[0] for c in _SCHEMA.split(","))]

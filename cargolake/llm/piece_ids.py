@@ -1,38 +1,16 @@
-"""Token ids of whole texts, from the tokenizers library, with a memory for repeated words.
+"""Token ids of whole texts from the tokenizers library, which is asked once for each repeated stretch.
 
-Byte-pair encoders split a text into pre-tokens and encode each alone. So a
-text can be cut wherever no pre-token can cross, the pieces encoded one by
-one, and the ids of frequent pieces remembered. The ids are those the library
-gives for the whole text.
+The ids are those the library gives for the whole text.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_LONGEST_KEPT = 40
-_MOST_KEPT = 400_000
-
-# The start of a run of white space: no pre-token crosses from a visible character into one.
-_CUT = re.compile(r"(?<=\S)(?= )")
-_UNSAFE = re.compile(r"\s ")
-
-
-class _Remembered(dict):
-    """piece -> its ids as bytes; computes and, within limits, keeps what is missing."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
-        if len(piece) <= _LONGEST_KEPT and len(self) < _MOST_KEPT:
-            self[piece] = ids
-        return ids
+from cargolake.llm.remembered import Remembered, stretches
 
 
 def load(path: str) -> Tokenizer:
@@ -48,21 +26,13 @@ class ByteLevelIds:
     def __init__(self, path: str):
         tokenizer = load(path)
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-        def encode(piece: str) -> bytes:
-            return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
-
-        self._plain = encode
-        self._spaced = _Remembered(lambda piece: encode(" " + piece))
+        self._known = Remembered(
+            lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, self.dtype).tobytes()
+        )
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
-        if _UNSAFE.search(text):
-            return b"".join(
-                self._spaced[p[1:]] if p[0] == " " else self._plain(p) for p in _CUT.split(text) if p
-            )
-        first, *rest = text.split(" ")
-        return (self._plain(first) if first else b"") + b"".join(map(self._spaced.__getitem__, rest))
+        return b"".join(map(self._known.__getitem__, stretches(text)))
 
 
 class WordIds:
@@ -70,9 +40,21 @@ class WordIds:
 
     def __init__(self, path: str):
         tokenizer = load(path)
-        self._words = _Remembered(
-            lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self._known = Remembered(
+            lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, "<u4").tobytes()
         )
 
     def __call__(self, text: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self._known.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def byte_level_ids(path: str) -> ByteLevelIds:
+    """The encoder of a file, shared by the tasks of a Python worker."""
+    return ByteLevelIds(path)
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The encoder of a file, shared by the tasks of a Python worker."""
+    return WordIds(path)

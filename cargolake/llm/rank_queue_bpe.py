@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -22,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from cargolake.llm.remembered import Remembered, stretches
 from cargolake.llm.staging import bound_batches
 
 #: How texts are split into pre-tokens before merging.
@@ -29,8 +31,6 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 _LEAF = 256  # buckets per leaf of the bitmap
-_LONGEST_KEPT = 40
-_MOST_KEPT = 500_000
 
 
 class RankQueue:
@@ -120,20 +120,34 @@ class RankBpe:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
-class _Pieces(dict):
-    """pre-token -> ids, kept for short ones up to a limit."""
+class TextCodec:
+    """Encodes whole texts and decodes the ids, one stretch of text at a time."""
 
-    def __init__(self, bpe: RankBpe):
-        self.bpe = bpe
+    def __init__(self, ranks_path: str):
+        self.bpe = RankBpe.load(ranks_path)
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._pre_tokens = Remembered(lambda s: self.bpe.encode(s.encode()))
+        self._known = Remembered(self._round_trip)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.bpe.encode(piece.encode())
-        if len(piece) <= _LONGEST_KEPT and len(self) < _MOST_KEPT:
-            self[piece] = ids
-        return ids
+    def _round_trip(self, stretch: str) -> tuple[int, str, bytes]:
+        ids = list(chain.from_iterable(map(self._pre_tokens.__getitem__, self._split(stretch))))
+        return len(ids), ",".join(map(str, ids)), self.bpe.decode(ids)
 
+    def __call__(self, text: str) -> tuple[int, str, bytes]:
+        """The number of ids of ``text``, the decimal ids joined by commas, and the bytes they decode to."""
+        if not text:
+            return 0, "", b""
+        counts, ids, decoded = zip(*map(self._known.__getitem__, stretches(text)))
+        return sum(counts), ",".join(ids), b"".join(decoded)
 
-def encode_and_decode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+
+@lru_cache(maxsize=1)
+def text_codec(ranks_path: str) -> TextCodec:
+    """The codec of a file, shared by the tasks of a Python worker."""
+    return TextCodec(ranks_path)
+
+
+def encode_and_decode(documents: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``documents`` (doc_id, text).
 
     ``ids_sha256`` is taken over the decimal ids joined by commas,
@@ -144,16 +158,14 @@ def encode_and_decode(documents: DataFrame, ranks_path: str, pattern: str = SPLI
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = RankBpe.load(ranks_path)
-        pieces, split = _Pieces(bpe), regex.compile(pattern).findall
-        decimal = {i: str(i) for i in bpe.token_bytes}
+        codec = text_codec(ranks_path)
         for batch in batches:
             counts, id_sums, text_sums = [], [], []
             for text in batch.column(1):
-                ids = list(chain.from_iterable(map(pieces.__getitem__, split(text.as_py() or ""))))
-                counts.append(len(ids))
-                id_sums.append(hashlib.sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                text_sums.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+                n, ids, decoded = codec(text.as_py() or "")
+                counts.append(n)
+                id_sums.append(hashlib.sha256(ids.encode()).hexdigest())
+                text_sums.append(hashlib.sha256(decoded).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_sums, pa.string()), pa.array(text_sums, pa.string())],
                 names,

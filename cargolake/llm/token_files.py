@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolake.llm.piece_ids import ByteLevelIds
+from cargolake.llm.piece_ids import byte_level_ids
 from cargolake.llm.staging import bound_batches
 
 #: The doc_id written for a null one.
@@ -47,7 +47,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     order = [F.col("doc_id"), F.xxhash64("text")]
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ByteLevelIds(tokenizer_path)
+        encode = byte_level_ids(tokenizer_path)
         width = encode.dtype.itemsize
         end = end_id.to_bytes(width, "little")
         store, path = pafs.FileSystem.from_uri(folder)
