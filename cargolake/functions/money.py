@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,6)"
+# Amounts from here on do not fit MONEY. They are feed errors, and must not stop a report.
+TOO_LARGE = 1e32
 
 
 def _col(c: Column | str) -> Column:
@@ -19,8 +21,8 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_money(c: Column | str) -> Column:
-    """A double amount as an exact decimal."""
-    return _col(c).cast(MONEY)
+    """A double amount as an exact decimal; NULL from 1E32 on, which no decimal of this type holds."""
+    return _col(c).try_cast(MONEY)
 
 
 def round_money(exact_total: Column) -> Column:
@@ -28,24 +30,42 @@ def round_money(exact_total: Column) -> Column:
     return F.round(exact_total, 2).cast("double")
 
 
-def money_sum(c: Column | str) -> Column:
-    """Aggregate: exact sum of a cost column, rounded half-up to 2 places."""
-    return round_money(F.sum(exact_money(c)))
+def _unless_too_large(exact: Column, c: Column | str, plain: Column) -> Column:
+    """``exact``, or the double ``plain`` for a group with an amount or a total that no decimal holds."""
+    return F.when(F.max(_col(c)) < TOO_LARGE, F.coalesce(exact, F.round(plain, 2))).otherwise(F.round(plain, 2))
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact decimal sum of a cost column, not rounded."""
-    return F.sum(exact_money(c))
+def money_sum(c: Column | str) -> Column:
+    """Aggregate: exact sum of a cost column, rounded half-up to 2 places."""
+    return _unless_too_large(round_money(F.try_sum(exact_money(c))), c, F.sum(_col(c)))
 
 
 def rounded_ratio(exact_total: Column, n: Column) -> Column:
     """``exact_total / n`` rounded half-up to 2 places, for a non-negative total and positive n."""
-    micros = (exact_total * F.lit(1_000_000)).cast("decimal(38,0)")
+    micros = F.try_multiply(exact_total, F.lit(1_000_000)).cast("decimal(38,0)")
     n = n.cast("decimal(38,0)")
     cents = F.floor((micros + n * F.lit(5000)) / (n * F.lit(10000)))
     return F.when(n > 0, cents.cast("double") / F.lit(100.0))
 
 
+def percentage(part: Column, whole: Column) -> Column:
+    """``part`` in percent of ``whole`` (decimals), rounded half-up once to 2 places; NULL if ``whole`` is 0.
+
+    Integral division keeps it exact, as a decimal quotient would be rounded
+    before. Figures too large for it have no exact cents and are divided as doubles.
+    """
+    size, part_size = F.abs(whole), F.abs(part)
+    hundredths = F.call_function("div", part_size * 20000 + size, size * 2)
+    sign = F.when((part < 0) == (whole < 0), 1).otherwise(-1)
+    rough, rough_whole = part.cast("double"), whole.cast("double")
+    exact = (F.abs(rough) < 1e12 * F.abs(rough_whole)) & (F.abs(rough) < 1e26) & (F.abs(rough_whole) < 1e26)
+    return F.when(
+        whole != 0,
+        F.when(exact, (sign * hundredths).cast("double") / 100.0).otherwise(F.round(100 * rough / rough_whole, 2)),
+    )
+
+
 def money_avg(c: Column | str) -> Column:
     """Aggregate: exact sum of a non-negative cost over the row count, rounded half-up to 2 places."""
-    return rounded_ratio(F.sum(exact_money(c)), F.count(F.lit(1)))
+    rows = F.count(F.lit(1))
+    return _unless_too_large(rounded_ratio(F.try_sum(exact_money(c)), rows), c, F.sum(_col(c)) / rows)

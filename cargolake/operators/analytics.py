@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolake.functions.money import exact_money, money_avg, money_sum, round_money, rounded_ratio
+from cargolake.functions.money import (
+    exact_money,
+    money_avg,
+    money_sum,
+    percentage,
+    round_money,
+    rounded_ratio,
+)
 from cargolake.operators.marts import (
     DELIVERED,
     IN_TRANSIT,
@@ -26,10 +33,6 @@ from cargolake.operators.ordering import POSITION, global_positions, rank_in_gro
 UNKNOWN_STATUS = "UNKNOWN"
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return (part.cast("double") / whole.cast("double")).alias("share")
-
-
 def _month(c: str = "shipment_date") -> Column:
     """First day (UTC) of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(F.col(c)), "month")
@@ -186,9 +189,7 @@ def country_revenue_share(base: DataFrame) -> DataFrame:
     return per_country.select(
         "customer_country",
         round_money(F.col("_exact")).alias("revenue"),
-        F.when(total != 0, F.round(F.col("_exact") * 100 / total, 2).cast("double")).alias(
-            "share_pct"
-        ),
+        percentage(F.col("_exact"), total).alias("share_pct"),
         "shipments",
     )
 
@@ -306,9 +307,7 @@ def monthly_revenue_growth(base: DataFrame) -> DataFrame:
         "month",
         F.col("_rev").cast("double").alias("revenue"),
         prev.cast("double").alias("prev_revenue"),
-        F.when(prev != 0, F.round((F.col("_rev") - prev) * 100 / prev, 2).cast("double")).alias(
-            "growth_pct"
-        ),
+        percentage(F.col("_rev") - prev, prev).alias("growth_pct"),
     )
 
 
@@ -584,7 +583,15 @@ def mode_status_matrix(fact: DataFrame) -> DataFrame:
 def freight_cost_histogram(fact: DataFrame) -> DataFrame:
     """Fact costs in power-of-ten buckets (0 on its own), with counts and totals."""
     cost = F.col("freight_cost_usd")
-    bucket = F.when(cost == 0, F.lit(0.0)).otherwise(F.pow(F.lit(10.0), F.floor(F.log10(cost))))
+    # The logarithm is rounded, so just below or at a power of ten its floor can be one off.
+    exponent, ten = F.floor(F.log10(cost)), F.lit(10.0)
+    low, above = F.pow(ten, exponent), F.pow(ten, exponent + 1)
+    bucket = (
+        F.when(cost == 0, F.lit(0.0))
+        .when(low > cost, F.pow(ten, exponent - 1))
+        .when(above <= cost, above)
+        .otherwise(low)
+    )
     return fact.groupBy(bucket.alias("bucket_low")).agg(
         row_count().alias("shipments"), money_sum("freight_cost_usd").alias("total_cost")
     )

@@ -1,4 +1,4 @@
-"""Silver and gold tables published once per session for a folder of raw feeds.
+"""Silver and gold tables published per session for a folder of raw feeds, and kept current.
 
 Reports read the published wide table, as they would in production, instead
 of re-running cleaning, deduplication and the star join for every report.
@@ -21,7 +21,8 @@ from cargolake.sources.raw import (
 )
 
 _LOCK = threading.Lock()
-_PUBLISHED: dict[tuple[str, str], FreightWarehouse] = {}
+# By application and raw folder: the warehouse and the raw files it was built from.
+_PUBLISHED: dict[tuple[str, str], tuple[FreightWarehouse, frozenset[str]]] = {}
 
 
 def raw_feeds(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -38,16 +39,29 @@ def refresh_from_tables(wh: FreightWarehouse, feeds: dict[str, DataFrame]) -> Da
     )
 
 
+def _landed(spark: SparkSession, raw_dir: str) -> frozenset[str]:
+    """The files of the raw feeds; they are listed, not read."""
+    feeds = (SHIPMENT_ROWS, CUSTOMER_ROWS, PRODUCT_ROWS, CARRIER_ROWS)
+    paths = [f"{raw_dir.rstrip('/')}/{name}.parquet" for name in feeds]
+    return frozenset(f for p in paths for f in spark.read.schema("line_no int").parquet(p).inputFiles())
+
+
 def published(spark: SparkSession, raw_dir: str) -> FreightWarehouse:
-    """The warehouse built from ``raw_dir`` in this application, building it on first use."""
+    """The warehouse built from ``raw_dir`` in this application, current with the files that lie there.
+
+    It is built on first use. Files that have landed since are loaded
+    incrementally; if files are gone or were replaced, it is built anew.
+    """
     configure(spark)
     key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
     with _LOCK:
-        wh = _PUBLISHED.get(key)
-        if wh is None:
-            wh = FreightWarehouse(spark, work_root(spark, "published"))
+        wh, loaded = _PUBLISHED.get(key, (None, frozenset()))
+        landed = _landed(spark, raw_dir)
+        if wh is None or landed != loaded:
+            if wh is None or not loaded <= landed:
+                wh = FreightWarehouse(spark, work_root(spark, "published"))
             refresh_from_tables(wh, raw_feeds(spark, raw_dir))
-            _PUBLISHED[key] = wh
+            _PUBLISHED[key] = wh, landed
     return wh
 
 

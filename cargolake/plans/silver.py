@@ -247,13 +247,3 @@ def dimension_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
         log = history.attribute_changes(spec.clean(_raw(spark, raw_dir, table)), name, spec.key, values)
         out = log if out is None else out.unionByName(log)
     return out
-
-
-def silver_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The published silver tables for a folder of raw feeds."""
-    wh = published(spark, raw_dir)
-    return {
-        FACT: wh.fact(),
-        AUDIT: wh.audit(),
-        **{name: wh.dimension(name) for name in DIMENSIONS},
-    }

@@ -132,12 +132,12 @@ def test_cost_model_beats_the_mean_on_held_out_rows(spark, sf):
     assert row["mae"] < row["baseline_mae"]
 
 
-def test_distinct_estimate_above_k_stays_within_five_percent(spark):
-    rows = [(i % 3, f"c{i}") for i in range(60000)] + [(0, "c1")] * 5000
+def test_distinct_estimate_is_exact_when_small_and_within_five_percent_when_large(spark):
+    rows = [(i % 3, f"c{i}") for i in range(60000)] + [(0, "c1")] * 5000 + [(7, None), (8, "")]
     df = spark.createDataFrame(rows, "g int, c string").repartition(8)
-    got = {r["g"]: r["estimate"] for r in sketches.distinct_estimate(df, ["g"], "c", k=1024).collect()}
-    assert set(got) == {0, 1, 2}
-    for g, est in got.items():
-        assert abs(est - 20000) <= 0.05 * 20000
-    small = sketches.distinct_estimate(df.filter("c in ('c1', 'c2', 'c4')"), [], "c").first()
-    assert small["estimate"] == 3.0
+    got = {r["g"]: r["n"] for r in df.groupBy("g").agg(sketches.distinct_estimate("c").alias("n")).collect()}
+    assert got.pop(7) == 0.0 and got.pop(8) == 1.0 and set(got) == {0, 1, 2}
+    for estimate in got.values():
+        assert abs(estimate - 20000) <= 0.05 * 20000
+    small = df.filter("c in ('c1', 'c2', 'c4')").agg(sketches.distinct_estimate("c").alias("n")).first()
+    assert small["n"] == 3.0
