@@ -12,8 +12,8 @@ import tiktoken
 from cargolake.llm import language_id
 from cargolake.llm.license_scan import scan_licenses
 from cargolake.llm.packing import pack_documents
-from cargolake.llm.piece_ids import load
-from cargolake.llm.rank_queue_bpe import SPLIT_PATTERN, RankBpe, encode_and_decode
+from cargolake.llm.piece_ids import ByteLevelIds, WordIds, load
+from cargolake.llm.rank_queue_bpe import SPLIT_PATTERN, RankBpe, TextCodec, encode_and_decode
 from cargolake.llm.simhash import fingerprint, keep_one_per_group, simhash_components, trie_links
 from cargolake.llm.text_quality import clean_documents, judged
 from cargolake.llm.token_files import read_token_files, write_token_files
@@ -151,3 +151,21 @@ def test_language_of_held_out_texts(spark):
     score = model.scorer()
     assert score("The weather in the harbour")[0] == "en" and score("Der Hafen und das Wetter")[0] == "de"
     assert score(None) == score("12 !") == ("und", 0.0)
+
+
+def test_texts_cut_at_spaces_keep_the_ids_of_the_whole_text():
+    folder = os.environ["TOKENIZER_DIR"]
+    # Made up: runs and kinds of white space at which a wrong cut would change the ids.
+    texts = ["", " ", "  ", " \n x  y\t z ", "a\x1c b", "x\x1f\x1f  y", "\x85 a", "a \n b", "it's  'll\n\n 12 3", "é\r\n\r\n ß"]
+    codec = TextCodec(f"{folder}/byte_bpe_multi_50k.tiktoken")
+    ranks = {token: rank for rank, token in codec.bpe.token_bytes.items()}
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoders = [
+        (ByteLevelIds(f"{folder}/byte_bpe_50k.json"), load(f"{folder}/byte_bpe_50k.json"), "<u2"),
+        (WordIds(f"{folder}/word_bpe_49k.json"), load(f"{folder}/word_bpe_49k.json"), "<u4"),
+    ]
+    for text in texts:
+        ids = library.encode_ordinary(text)
+        assert codec(text) == (len(ids), ",".join(map(str, ids)), text.encode())
+        for encode, whole, dtype in encoders:
+            assert np.frombuffer(encode(text), dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
