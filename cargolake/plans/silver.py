@@ -19,7 +19,7 @@ from cargolake.operators.cleanse import (
 )
 from cargolake.operators.versions import ROW_IDENTITY
 from cargolake.plans.published import fresh_warehouse, published, raw_feeds
-from cargolake.plans.warehouse import AUDIT, DIMENSIONS, FACT
+from cargolake.plans.warehouse import DIMENSIONS
 from cargolake.session import configure, work_root
 from cargolake.sources.raw import (
     CARRIER_ROWS,
