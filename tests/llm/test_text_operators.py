@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from importlib.resources import files
 from zlib import crc32
 
 import numpy as np
@@ -144,6 +145,32 @@ def test_licenses_are_found_inside_long_texts(spark):
     assert [(r["doc_id"], r["license"], r["containment"]) for r in found] == [(1, "MIT", 1.0)]
 
 
+def test_licenses_are_told_apart_in_usual_wordings_headers_and_full_texts(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0}General Public"
+        " License as published by the Free Software Foundation; either version {1} of the License, or (at your option) any"
+        " later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without"
+        " even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public"
+        " License for more details. "
+    )
+    full = files("cargolake.llm").joinpath("license_files")
+    cases = [
+        ("Licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This file is licensed under the Apache License 2.0.", {"Apache-2.0"}),
+        ("Code: 3-clause BSD license. Text: CC BY-SA 4.0.", {"BSD-3-Clause", "CC-BY-SA-4.0"}),
+        (header.format("", 2), {"GPL-2.0-or-later"}),
+        (header.format("Affero ", 3), {"AGPL-3.0-or-later"}),
+        (header.format("", 3) + header.format("", 2), {"GPL-3.0-or-later", "GPL-2.0-or-later"}),
+        *((full.joinpath(f"{name}.txt").read_text(), {name}) for name in ("Apache-2.0", "GPL-2.0", "LGPL-2.1", "MPL-2.0")),
+        ("Das Schiff kam mit dem Apache an.", set()),
+    ]
+    rows = [(i, f"{LONG} {text} {LONG}") for i, (text, _) in enumerate(cases)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for i, (_, expected) in enumerate(cases):
+        assert {r["license"] for r in found if r["doc_id"] == i} == expected
+
+
 def test_language_of_held_out_texts(spark):
     english, german = "the ship and the harbour with this weather", "das schiff und der hafen mit diesem wetter"
     rows = [(i, english if i % 2 else german, "en" if i % 2 else "de") for i in range(20)] + [(99, None, "en")]
