@@ -82,10 +82,9 @@ def judged(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     Repeated windows are found by sorting: each window is a number with its
     hash in the high bits and its position in the low ones, so equal windows
-    become neighbours. Each repeated window then adds the words up to the next
-    one, three at most. The work stays near-linear in a very long text. (Two
-    different windows of one text can share a hash; with 1,000 words the odds
-    are below one in 10 billion.)
+    become neighbours. Different windows can share a hash, so those found are
+    sorted again by their words. Each repeated window then adds the words up to
+    the next one, three at most. The work stays near-linear in a very long text.
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
     base = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")).select(
@@ -113,13 +112,22 @@ def judged(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     def repeats(x: Column, at: Column) -> Column:
         return same_window(x, F.get("windows", at + 1)) | same_window(x, F.get("windows", at - 1))
 
-    def position(x: Column) -> Column:
-        return x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
+    def spelled(x: Column) -> Column:
+        at = x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
+        three = [F.get("words", (at + i).cast("int")).alias(f"word{i}") for i in range(3)]
+        return F.struct(F.struct(*three).alias("window"), at.alias("at"))
 
-    windows = counted_words.withColumn("windows", F.sort_array(F.transform("words", window))).drop("words")
-    repeated = windows.withColumn(
-        "repeated", F.sort_array(F.transform(F.filter("windows", repeats), position))
-    ).drop("windows", "bits")
+    def same_words(x: Column, at: Column) -> Column:
+        near = [F.get("alike", at + step)["window"] for step in (1, -1)]
+        return x["window"].eqNullSafe(near[0]) | x["window"].eqNullSafe(near[1])
+
+    windows = counted_words.withColumn("windows", F.sort_array(F.transform("words", window)))
+    alike = windows.withColumn("alike", F.sort_array(F.transform(F.filter("windows", repeats), spelled))).drop(
+        "windows", "words", "bits"
+    )
+    repeated = alike.withColumn(
+        "repeated", F.sort_array(F.transform(F.filter("alike", same_words), lambda x: x["at"]))
+    ).drop("alike")
     following = F.slice("repeated", F.lit(2), F.greatest(F.size("repeated"), F.lit(1)))
     gaps = F.zip_with("repeated", following, lambda a, b: F.least(F.lit(3).cast("long"), b - a))
 

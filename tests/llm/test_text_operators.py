@@ -139,6 +139,13 @@ def test_rank_queue_encodes_as_tiktoken_does(documents):
         assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_windows_that_share_a_hash_are_no_repeats(spark):
+    # Made up: both halves have the same 64-bit hash.
+    rows = [(1, "thirteen northern harbours ship1854 port0000 NYMNf8bY"), (2, "a b c d a b c e")]
+    got = judged(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "n_repeat_words").collect()
+    assert {r["doc_id"]: r["n_repeat_words"] for r in got} == {1: 0, 2: 6}
+
+
 def test_licenses_are_found_inside_long_texts(spark):
     rows = [(1, LONG + " Released under the MIT License. " + LONG), (2, LONG), (3, None), (4, "MIT")]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
