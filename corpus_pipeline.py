@@ -23,8 +23,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told, by a model trained on the labelled ones."""
+    """Keep the documents whose language can be told, by a model trained on the labelled ones.
+
+    If none is labelled, every document with a letter stays.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(language_id.predicted(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
 
 

@@ -18,6 +18,7 @@ from cargolake.llm.rank_queue_bpe import SPLIT_PATTERN, RankBpe, TextCodec, enco
 from cargolake.llm.simhash import fingerprint, keep_one_per_group, simhash_components, trie_links
 from cargolake.llm.text_quality import clean_documents, judged
 from cargolake.llm.token_files import read_token_files, write_token_files
+from corpus_pipeline import known_language
 
 PROSE = "The ship left the old harbour at dawn and sailed north along the coast. "
 LONG = " ".join(f"Word{i} follows word{i * 7 % 90} past gate{i * 3} and then it stops." for i in range(60))
@@ -187,6 +188,12 @@ def test_language_of_held_out_texts(spark):
     assert score(None) == score("12 !") == ("und", 0.0)
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "The ship and the harbour.", None), (2, "12 !", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in known_language(spark, docs, "").collect()] == [1]
+
+
 def test_texts_cut_at_spaces_keep_the_ids_of_the_whole_text():
     folder = os.environ["TOKENIZER_DIR"]
     # Made up: runs and kinds of white space at which a wrong cut would change the ids.
