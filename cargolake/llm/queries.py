@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cargolake.llm import language_id, text_quality
 from cargolake.llm.license_scan import scan_licenses
+from cargolake.llm.line_dedup import without_repeated_lines
 from cargolake.llm.packing import pack_documents
 from cargolake.llm.rank_queue_bpe import encode_and_decode
 from cargolake.llm.simhash import simhash_components
@@ -77,3 +78,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with a multilingual byte-level vocabulary and decoded again."""
     documents = read_columns(spark, folder, "documents", "doc_id", "text")
     return encode_and_decode(documents, tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and the digest of the text that stays."""
+    documents = read_columns(spark, folder, "documents", "doc_id", "text")
+    kept = without_repeated_lines(documents)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
