@@ -35,6 +35,12 @@ def _unless_too_large(exact: Column, c: Column | str, plain: Column) -> Column:
     return F.when(F.max(_col(c)) < TOO_LARGE, F.coalesce(exact, F.round(plain, 2))).otherwise(F.round(plain, 2))
 
 
+def money_total(c: Column | str) -> Column:
+    """Aggregate: exact sum of a cost column, not rounded, as a double."""
+    exact = F.try_sum(exact_money(c)).cast("double")
+    return F.when(F.max(_col(c)) < TOO_LARGE, F.coalesce(exact, F.sum(_col(c)))).otherwise(F.sum(_col(c)))
+
+
 def money_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of a cost column, rounded half-up to 2 places."""
     return _unless_too_large(round_money(F.try_sum(exact_money(c))), c, F.sum(_col(c)))
@@ -69,3 +75,17 @@ def money_avg(c: Column | str) -> Column:
     """Aggregate: exact sum of a non-negative cost over the row count, rounded half-up to 2 places."""
     rows = F.count(F.lit(1))
     return _unless_too_large(rounded_ratio(F.try_sum(exact_money(c)), rows), c, F.sum(_col(c)) / rows)
+
+
+def money_parts(c: Column | str) -> Column:
+    """Aggregate: the sum of a cost column as a struct that :func:`merged_money` can add to others."""
+    return F.struct(
+        F.try_sum(exact_money(c)).alias("exact"), F.sum(_col(c)).alias("rough"), F.max(_col(c)).alias("largest")
+    )
+
+
+def merged_money(parts: str) -> Column:
+    """Aggregate: the total of several :func:`money_parts`, rounded half-up to 2 places."""
+    exact, rough = F.col(f"{parts}.exact"), F.round(F.sum(f"{parts}.rough"), 2)
+    whole = (F.max(f"{parts}.largest") < TOO_LARGE) & (F.count(exact) == F.count(F.lit(1)))
+    return F.when(whole, F.coalesce(round_money(F.try_sum(exact)), rough)).otherwise(rough)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolake.functions.money import exact_money, money_avg, money_sum, rounded_ratio
+from cargolake.functions.money import money_avg, money_sum, money_total, rounded_ratio
 
 DELIVERED = "DELIVERED"
 IN_TRANSIT = "IN_TRANSIT"
@@ -22,7 +22,7 @@ def row_count() -> Column:
 
 def revenue() -> Column:
     """Aggregate: unrounded revenue, summed exactly and returned as a double."""
-    return F.sum(exact_money("freight_cost_usd")).cast("double")
+    return money_total("freight_cost_usd")
 
 
 def completion_rate() -> Column:

@@ -1,26 +1,30 @@
 """The silver and gold layers as stored tables.
 
-``FreightWarehouse`` owns one folder of tables:
-
-* silver: ``shipments_silver`` (the fact), ``shipments_duplicates_audit``,
-  ``dim_customer``, ``dim_product``, ``dim_carrier``;
-* gold: ``base`` and the four summaries.
-
-Silver loads are incremental. Progress is counted per landed file: a load takes
-the files (load time and path) that the tables do not hold yet or that have
-grown, however early their load time. So a rerun on unchanged input writes
-nothing, and a feed split into loads in any order gives the same tables as one
-load.
+``FreightWarehouse`` owns one folder of tables, which any later session finds
+and extends:
+
+* silver: ``shipment_versions`` (every raw row cleaned; the newest one of each
+  shipment is the fact, the others are its duplicates audit), ``dim_customer``,
+  ``dim_product`` and ``dim_carrier``;
+* gold: ``base`` and the four summaries;
+* small tables that tell which landed files each of them holds.
+
+Shipment versions are partitioned by a hash of the shipment id. A load rewrites
+the partitions of its own shipments and leaves the files of all others alone.
+Progress is counted per landed file: a load takes the files that the tables do
+not hold yet or that have grown, however early their load time. So a rerun on
+unchanged input writes nothing, and a feed split into loads in any order gives
+the same tables as one load.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.functions.money import money_sum
@@ -34,22 +38,21 @@ from cargolake.operators.cleanse import (
 )
 from cargolake.operators.star import shipment_base
 from cargolake.operators.upsert import touched, untouched
-from cargolake.operators.versions import (
-    COPIES,
-    ROW_IDENTITY,
-    collapse_copies,
-    expand_copies,
-    latest_per_key,
-    split_versions,
-)
+from cargolake.operators.versions import latest_per_key, split_versions
 from cargolake.session import configure
 from cargolake.sources.store import TableStore
 
+VERSIONS = "shipment_versions"
 FACT = "shipments_silver"
 AUDIT = "shipments_duplicates_audit"
-LOAD_MARK = "_load_mark"
+FILES = "shipment_files"
+PUBLISHES = "publishes"
+#: Partitions of the shipment versions. A table keeps the number that it was created with.
+BUCKETS = 32
 # What names one landed file.
 _FILE = ["ingestion_time", "source_file"]
+# A file's rows are being written, are stored, or were taken back for good.
+_STARTED, _STORED, _WITHDRAWN = range(3)
 
 
 @dataclass(frozen=True)
@@ -80,55 +83,92 @@ GOLD_SUMMARIES: dict[str, tuple[Callable[[DataFrame], DataFrame], bool]] = {
     "gold_product_summary": (marts.product_summary, False),
     "gold_carrier_summary": (marts.carrier_summary, True),
 }
+GOLD_TABLES = ["base", *GOLD_SUMMARIES]
 
 
 @dataclass
 class LoadReport:
     table: str
-    new_rows: int
     written: bool
 
 
 class FreightWarehouse:
     """Silver and gold tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = configure(spark)
         self.store = TableStore(spark, root)
+        self.new_buckets = buckets
 
     # -- reading -------------------------------------------------------------
 
-    def table(self, name: str) -> DataFrame:
-        return self.store.read(name)
+    def _versions(self, current: bool) -> DataFrame:
+        return self.store.read(VERSIONS).filter(F.col("is_current") == current).select(*FACT_COLUMNS)
 
     def fact(self) -> DataFrame:
-        return self.store.read(FACT).select(*FACT_COLUMNS)
+        """The newest version of every shipment."""
+        return self._versions(True)
 
     def audit(self) -> DataFrame:
         """Every raw row that is not in the fact, repeats included."""
-        rows = self.store.read(AUDIT)
-        done = self.store.loads(FACT).withColumnRenamed("load", LOAD_MARK)
-        return rows.join(done, LOAD_MARK, "left_semi").select(*FACT_COLUMNS)
+        return self._versions(False)
 
     def dimension(self, name: str) -> DataFrame:
         return self.store.read(name)
 
     def base(self) -> DataFrame:
-        return self.store.read("base")
+        return self.table("base")
 
-    def _changed_files(self, raw: DataFrame, stored: DataFrame) -> DataFrame:
-        """(ingestion_time, source_file, new): files with rows that ``stored`` lacks; ``new`` if it lacks them all.
+    def table(self, name: str, publish: int | None = None) -> DataFrame:
+        """A gold table of the latest publish, or of the one before it."""
+        return self.store.read(self._gold_path(name, self.publishes() if publish is None else publish))
 
-        ``stored`` has the columns of ``_FILE`` and ``rows``. Only two columns of the
-        raw feed are read for this.
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Name the stored tables in the session's SQL; returns the names.
+
+        A session calls this to find tables that others have written, and again
+        to see the rows of a later publish.
         """
-        found = raw.groupBy(*_FILE).agg(F.count(F.lit(1)).alias("found")).alias("f")
-        held = stored.groupBy(*_FILE).agg(F.sum("rows").alias("held")).alias("h")
-        same = reduce(lambda a, b: a & b, [F.col(f"f.{c}").eqNullSafe(F.col(f"h.{c}")) for c in _FILE])
+        tables = {FACT: self.fact(), AUDIT: self.audit()}
+        tables |= {name: self.dimension(name) for name in DIMENSIONS}
+        tables |= {name: self.table(name) for name in GOLD_TABLES}
+        for name, table in tables.items():
+            table.createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{name}" for name in tables]
+
+    # -- which files are stored ------------------------------------------------
+
+    def _known_files(self) -> DataFrame | None:
+        """(ingestion_time, source_file, load, rows, state): the latest note on each landed file."""
+        notes = self.store.find(FILES)
+        if notes is None:
+            return None
+        latest = F.max(F.struct("load_number", "state", "load", "rows")).alias("n")
+        return notes.groupBy(*_FILE).agg(latest).select(*_FILE, "n.*")
+
+    def _note(self, files: DataFrame, number: int, load: str, state: int) -> None:
+        """Note the state of ``files`` (with ``rows``), which are few and small."""
+        noted = files.select(
+            *_FILE, "rows", F.lit(number).cast("long").alias("load_number"), F.lit(load).alias("load"), F.lit(state).alias("state")
+        )
+        self.store.append(FILES, noted.coalesce(1))
+
+    @staticmethod
+    def _same_file(left: str, right: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in _FILE])
+
+    def _files_to_load(self, raw: DataFrame, known: DataFrame | None) -> DataFrame:
+        """(ingestion_time, source_file, rows, known): files of ``raw`` that are not stored whole; two columns are read."""
+        found = raw.groupBy(*_FILE).agg(F.count(F.lit(1)).alias("rows"))
+        if known is None:
+            return found.withColumn("known", F.lit(False)).checkpoint()
+        stored = (F.col("k.state") == _STORED) & (F.col("k.rows") >= F.col("f.rows"))
+        complete = F.coalesce(stored | (F.col("k.state") == _WITHDRAWN), F.lit(False))
         return (
-            found.join(held, same, "left")
-            .filter(F.col("found") > F.coalesce("held", F.lit(0)))
-            .select(*[F.col(f"f.{c}").alias(c) for c in _FILE], F.col("held").isNull().alias("new"))
+            found.alias("f")
+            .join(known.alias("k"), self._same_file("f", "k"), "left")
+            .filter(~complete)
+            .select("f.*", F.col("k.rows").isNotNull().alias("known"))
             .checkpoint()
         )
 
@@ -148,79 +188,110 @@ class FreightWarehouse:
     def load_fact(
         self, raw_shipments: DataFrame, incremental: bool = True, load_id: str | None = None
     ) -> LoadReport:
-        """Clean the new raw shipments, keep the newest version per id, upsert the fact.
+        """Clean the new raw shipments and merge them into the stored versions.
 
-        With ``incremental`` the rows of new files are loaded, and of grown files
-        the rows that are not stored yet. Without it every row given is new, as in
-        a stream's batch. A load named by ``load_id`` is done once; its replay
+        With ``incremental`` the rows of new files are loaded, and files that have
+        grown replace what is stored of them. Without it every row given is new, as
+        in a stream's batch. A load named by ``load_id`` is done once; its replay
         changes nothing.
 
-        Every row that loses deduplication, whether a superseded fact row or an
-        older or repeated incoming one, is appended to the audit before the fact
-        is written. The audit shows only rows of loads that reached the fact, so
-        a load that failed in between leaves no trace.
+        A load is noted before and after it writes. One that failed in between is
+        repeated whole: its files replace what it had stored, or, for a stream's
+        batch, partitions that hold it already are passed over.
         """
-        exists = self.store.exists(FACT)
-        if exists and load_id and not self.store.loads(FACT).filter(F.col("load").startswith(f"{load_id}/")).isEmpty():
-            return LoadReport(FACT, 0, False)
-        load = f"{load_id or 'load'}/{uuid.uuid4().hex}"
-        fact = self.fact() if exists else None
-        if incremental and fact is not None:
-            incoming = self._unloaded(raw_shipments, fact.unionByName(self.audit()))
-            if incoming is None:
-                return LoadReport(FACT, 0, False)
+        known = self._known_files()
+        number = 0 if known is None else (known.agg(F.max("load_number")).first()[0] or 0) + 1
+        load = load_id or f"load {number}"
+        if incremental:
+            files = self._files_to_load(raw_shipments, known)
+            rows = self._rows_of(raw_shipments, files)
+            if rows is None:
+                if not self.store.exists(VERSIONS):
+                    self._revise(clean_shipments(raw_shipments), load)
+                return LoadReport(FACT, False)
+            again = files.filter("known")
+            replaced = None if again.isEmpty() else again
         else:
-            incoming = clean_shipments(raw_shipments)
-        incoming = incoming.checkpoint()
+            noted = self.store.find(FILES)
+            if noted is not None and not noted.filter((F.col("load") == load) & (F.col("state") == _STORED)).isEmpty():
+                return LoadReport(FACT, False)
+            rows, replaced = raw_shipments, None
+            files = rows.groupBy(*_FILE).agg(F.count(F.lit(1)).alias("rows"))
+            if known is not None:
+                # Earlier batches may have brought other rows of the same files.
+                total = F.when(F.col("k.load") == load, F.col("k.rows")).otherwise(F.col("f.rows") + F.coalesce("k.rows", F.lit(0)))
+                files = files.alias("f").join(known.alias("k"), self._same_file("f", "k"), "left")
+                files = files.select("f.ingestion_time", "f.source_file", total.alias("rows"))
+            files = files.checkpoint()
+        self._note(files, number, load, _STARTED)
+        self._revise(clean_shipments(rows), load, replaced, skip_done=not incremental)
+        self._note(files, number, load, _STORED)
+        return LoadReport(FACT, True)
+
+    def withdraw(self, start: dt.datetime, end: dt.datetime) -> LoadReport:
+        """Take back every shipment row loaded from ``start`` up to, but not including, ``end``.
+
+        Shipments fall back to their latest remaining version, and those known only
+        from withdrawn rows disappear. The files are remembered, so that later loads
+        do not bring them back.
+        """
+        span = (F.col("ingestion_time") >= F.lit(start)) & (F.col("ingestion_time") < F.lit(end))
+        known = self._known_files()
+        files = None if known is None else known.filter(span & (F.col("state") != _WITHDRAWN)).checkpoint()
+        if files is None or files.isEmpty():
+            return LoadReport(FACT, False)
+        number = known.agg(F.max("load_number")).first()[0] + 1
+        self._revise(None, f"withdrawal {number}", files)
+        self._note(files, number, f"withdrawal {number}", _WITHDRAWN)
+        return LoadReport(FACT, True)
+
+    def _revise(
+        self, incoming: DataFrame | None, load: str, replaced: DataFrame | None = None, skip_done: bool = False
+    ) -> None:
+        """Take the rows of the files ``replaced`` out of the stored versions and add ``incoming``.
+
+        Only partitions that lose or gain rows are written. Each has one row without
+        ``is_current`` that names the last load it took part in; it also keeps a
+        partition in being that has lost its last shipment.
+        """
+        stored = self.store.find(VERSIONS)
         cached: list[DataFrame] = []
         try:
-            if incoming.isEmpty():
-                self.store.create_if_absent(AUDIT, incoming.withColumn(LOAD_MARK, F.lit(load)))
-                self.store.create_if_absent(FACT, incoming.select(*FACT_COLUMNS))
-                return LoadReport(FACT, 0, False)
-
-            winners, losers = split_versions(incoming, "shipment_id", cached=cached)
-            if fact is None:
-                new_fact = winners
+            if stored is None:
+                buckets = self.new_buckets
+                changed, rows = set(range(buckets)), self._bucketed(incoming, buckets)
             else:
-                # The stored rows a load replaces are few (one per incoming id); keeping them
-                # and the merge's intermediates cached keeps the audit and fact writes from
-                # re-planning and re-scanning the whole fact for them.
-                replaced = touched(fact, winners, ["shipment_id"]).persist()
-                cached.append(replaced)
-                merged_winners, superseded = split_versions(
-                    replaced.unionByName(winners), "shipment_id", cached=cached
-                )
-                new_fact = untouched(fact, winners, ["shipment_id"]).unionByName(merged_winners)
-                losers = losers.unionByName(superseded)
-
-            self.store.append(AUDIT, losers.withColumn(LOAD_MARK, F.lit(load)))
-            self.store.overwrite(FACT, new_fact.select(*FACT_COLUMNS), load=load)
-            return LoadReport(FACT, -1, True)
+                buckets = stored.filter("is_current IS NULL").agg(F.max("line_no")).first()[0]
+                held = stored.filter("is_current IS NOT NULL").select(*FACT_COLUMNS, "bucket")
+                parts = []
+                if incoming is not None:
+                    parts.append(self._bucketed(incoming, buckets).persist())
+                    cached += parts
+                # At most one number per partition is collected.
+                moving = parts if replaced is None else [*parts, touched(held, replaced, _FILE)]
+                changed = {r[0] for part in moving for r in part.select("bucket").distinct().collect()}
+                if skip_done:
+                    done = stored.filter(F.col("is_current").isNull() & (F.col("source_file") == load))
+                    changed -= {r[0] for r in done.select("bucket").collect()}
+                if not changed:
+                    return
+                staying = held if replaced is None else untouched(held, replaced, _FILE)
+                rows = reduce(DataFrame.unionByName, [*parts, staying]).filter(F.col("bucket").isin(sorted(changed)))
+            winners, losers = split_versions(rows, "shipment_id", cached=cached)
+            versions = winners.withColumn("is_current", F.lit(True)).unionByName(losers.withColumn("is_current", F.lit(False)))
+            last = self.spark.createDataFrame(
+                [(bucket, load, buckets) for bucket in sorted(changed)], "bucket int, source_file string, line_no int"
+            )
+            written = versions.unionByName(last, allowMissingColumns=True)
+            # Adaptive execution joins small partitions and splits one that a hot id has filled.
+            self.store.replace_partitions(VERSIONS, written.hint("rebalance", "bucket"), "bucket")
         finally:
             for frame in cached:
                 frame.unpersist()
 
-    def _unloaded(self, raw: DataFrame, stored: DataFrame) -> DataFrame | None:
-        """Cleaned raw shipments that ``stored`` lacks, or None if it has them all."""
-        files = self._changed_files(raw, stored.withColumn("rows", F.lit(1)))
-        rows = self._rows_of(raw, files)
-        if rows is None:
-            return None
-        grown = files.filter(~F.col("new"))
-        if grown.isEmpty():
-            return clean_shipments(rows)
-        # Of a file that has grown, each line counts as often as it is not stored yet.
-        lines = collapse_copies(touched(rows, grown, _FILE))
-        held = touched(stored, grown, _FILE).groupBy(*ROW_IDENTITY).agg(F.count(F.lit(1)).alias("_held"))
-        added = (
-            lines.join(held, ROW_IDENTITY, "left")
-            .withColumn(COPIES, F.col(COPIES) - F.coalesce("_held", F.lit(0)))
-            .filter(F.col(COPIES) > 0)
-            .select(*lines.columns)
-        )
-        whole = touched(rows, files.filter("new"), _FILE)
-        return clean_shipments(whole.unionByName(expand_copies(added)).checkpoint())
+    @staticmethod
+    def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.select(*FACT_COLUMNS, F.pmod(F.xxhash64("shipment_id"), F.lit(buckets)).cast("int").alias("bucket"))
 
     def load_dimension(self, name: str, raw: DataFrame) -> LoadReport:
         """Type-1 load: the newest version per cleaned key, stored or incoming, stays whole.
@@ -229,19 +300,21 @@ class FreightWarehouse:
         the dimension. A load that fails in between is repeated without harm.
         """
         spec, log = DIMENSIONS[name], f"{name}_files"
-        exists = self.store.exists(name)
-        found = raw.groupBy(*_FILE).agg(F.count(F.lit(1)).alias("rows"))
-        done = self.store.read(log) if self.store.exists(log) else found.limit(0)
-        rows = self._rows_of(raw, self._changed_files(raw, done))
+        stored = self.store.find(name)
+        done = self.store.find(log) if stored is not None else None
+        if done is not None:
+            done = done.groupBy(*_FILE).agg(F.max("rows").alias("rows")).withColumn("state", F.lit(_STORED))
+        files = self._files_to_load(raw, done)
+        rows = self._rows_of(raw, files)
         if rows is None:
-            if not exists:
-                self.store.create_if_absent(name, spec.clean(raw))
-            return LoadReport(name, 0, False)
+            if stored is None:
+                self.store.overwrite(name, spec.clean(raw))
+            return LoadReport(name, False)
         incoming = spec.clean(rows)
-        known = incoming if not exists else self.dimension(name).unionByName(incoming, allowMissingColumns=True)
-        self.store.overwrite(name, latest_per_key(known, spec.key).select(*incoming.columns))
-        self.store.overwrite(log, found.unionByName(done).groupBy(*_FILE).agg(F.max("rows").alias("rows")))
-        return LoadReport(name, -1, True)
+        known = incoming if stored is None else stored.unionByName(incoming, allowMissingColumns=True)
+        self.store.overwrite(name, latest_per_key(known, spec.key).select(*incoming.columns).checkpoint())
+        self.store.append(log, files.select(*_FILE, "rows").coalesce(1))
+        return LoadReport(name, True)
 
     def load_dimensions(self, customers: DataFrame, products: DataFrame, carriers: DataFrame):
         """Load the three dimensions one after another; each finishes before the next starts."""
@@ -253,22 +326,43 @@ class FreightWarehouse:
 
     # -- gold ----------------------------------------------------------------
 
+    def publishes(self) -> int:
+        """How often the gold tables were published."""
+        done = self.store.find(PUBLISHES)
+        return 0 if done is None else done.agg(F.max("publish")).first()[0]
+
+    def _loads(self) -> int:
+        """A number that grows with every load of the silver tables."""
+        notes = [self.store.find(name) for name in (FILES, *[f"{name}_files" for name in DIMENSIONS])]
+        return sum(found.count() for found in notes if found is not None)
+
+    @staticmethod
+    def _gold_path(name: str, publish: int) -> str:
+        return f"gold/{publish % 2}/{name}"
+
     def publish_gold(self) -> None:
         """Rebuild the wide table from the current silver tables, then the four summaries.
 
         The wide table is written once and read back, so the joins run once
-        rather than once per summary.
+        rather than once per summary. Publishes take turns in two folders: readers
+        keep the tables of the last one while the next is written, and the five new
+        tables take their place together.
         """
+        before, loads = self.publishes(), self._loads()
+        publish = before + 1
         base = shipment_base(
             self.fact(),
             self.dimension("dim_customer"),
             self.dimension("dim_product"),
             self.dimension("dim_carrier"),
         )
-        self.store.overwrite("base", base)
-        stored = self.base()
+        self.store.overwrite(self._gold_path("base", publish), base)
+        stored = self.table("base", publish)
         for table, (build, keep_columns) in GOLD_SUMMARIES.items():
-            self.store.overwrite(table, build(stored), keep_columns=keep_columns)
+            earlier = self.table(table, before) if keep_columns and before else None
+            self.store.overwrite(self._gold_path(table, publish), build(stored), earlier)
+        done = self.spark.createDataFrame([(publish, loads)], "publish long, loads long")
+        self.store.append(PUBLISHES, done.coalesce(1))
 
     def gold_report(self) -> DataFrame:
         """Per published gold table: rows, shipments and total cost (they reconcile)."""
@@ -289,10 +383,19 @@ class FreightWarehouse:
                     money_sum("total_cost").alias("total_cost"),
                 )
             )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
+
+    def publish_changes(self) -> DataFrame:
+        """Per gold table, its rows before and after the latest publish, and those that stayed as they were."""
+        now = self.publishes()
+        parts = []
+        for table in GOLD_TABLES:
+            before, after = self.table(table, now - 1), self.table(table, now)
+            same = before.select(*after.columns).intersectAll(after)
+            counts = [df.agg(F.count(F.lit(1)).alias(name)) for df, name in ((before, "rows_before"), (after, "rows_after"), (same, "rows_unchanged"))]
+            whole = reduce(lambda a, b: a.join(b, F.lit(True)), counts)
+            parts.append(whole.select(F.lit(table.removeprefix("gold_")).alias("table_name"), "*"))
+        return reduce(DataFrame.unionByName, parts)
 
     # -- whole chain ---------------------------------------------------------
 
@@ -302,9 +405,15 @@ class FreightWarehouse:
         customers: DataFrame,
         products: DataFrame,
         carriers: DataFrame,
-    ) -> DataFrame:
-        """Silver loads then gold publish; returns the KPI row over the new base."""
+    ) -> bool:
+        """Load what is new into the silver tables and publish gold if it is behind them; returns whether it was.
+
+        A publish that an earlier run did not get to is made up for.
+        """
         self.load_fact(shipments)
         self.load_dimensions(customers, products, carriers)
+        done = self.store.find(PUBLISHES)
+        if done is not None and done.agg(F.max("loads")).first()[0] == self._loads():
+            return False
         self.publish_gold()
-        return marts.kpi_overview(self.base())
+        return True

@@ -1,36 +1,14 @@
-"""Tables as Parquet folders published through a commit log.
-
-Spark cannot overwrite a Parquet table it is reading, and plain Parquet has
-no transaction log. Each write therefore goes to a new numbered segment
-folder, and only then is a row appended to the table's commit log. A reader
-takes the last overwrite segment and the appends committed after it, so a
-write that fails half-way is never seen, and a table can be rebuilt from its
-own current content. One writer per table is assumed.
-"""
+"""A folder of named Parquet tables, written with Spark's own table writer."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("path", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-        # The load that made this commit, when the writer names it.
-        T.StructField("load", T.StringType(), True),
-    ]
-)
 
 
 class TableStore:
-    """A folder of named tables with atomic overwrite and append."""
+    """Reads and writes the tables of one folder. One writer per table is assumed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,67 +17,40 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _log(self, name: str) -> str:
-        return f"{self.path(name)}/_commits"
-
-    def commits(self, name: str) -> list:
+    def find(self, name: str) -> DataFrame | None:
+        """The table, or None if it does not exist."""
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log(name)).collect()
+            return self.spark.read.parquet(self.path(name))
         except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.seq)
+            return None
 
     def exists(self, name: str) -> bool:
-        return bool(self.commits(name))
-
-    def segments(self, name: str) -> list[str]:
-        current: list[str] = []
-        for c in self.commits(name):
-            if c.kind == "overwrite":
-                current = [c.path]
-            else:
-                current.append(c.path)
-        return current
+        return self.find(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        paths = self.segments(name)
-        if not paths:
+        found = self.find(name)
+        if found is None:
             raise KeyError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
-
-    def loads(self, name: str) -> DataFrame:
-        """(load): the loads that committed to the table, one row per named commit."""
-        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log(name))
-        return log.select("load").filter(F.col("load").isNotNull())
+        return found
 
-    def _commit(self, name: str, kind: str, df: DataFrame, load: str | None = None) -> int:
-        done = self.commits(name)
-        seq = (done[-1].seq + 1) if done else 0
-        target = f"{self.path(name)}/seg={seq:06d}"
-        df.write.mode("overwrite").parquet(target)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame([(seq, kind, target, now, load)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self._log(name))
-        return seq
+    def overwrite(self, name: str, df: DataFrame, columns_of: DataFrame | None = None) -> None:
+        """Replace the table's rows. ``df`` must not read the table itself.
 
-    def overwrite(self, name: str, df: DataFrame, keep_columns: bool = False, load: str | None = None) -> int:
-        """Replace the table's rows; with ``keep_columns`` earlier columns stay, NULL-filled."""
-        if keep_columns and self.exists(name):
-            previous = self.read(name).limit(0)
-            extra = [c for c in previous.columns if c not in df.columns]
-            df = df.select(
-                *df.columns,
-                *[F.lit(None).cast(previous.schema[c].dataType).alias(c) for c in extra],
-            )
-        return self._commit(name, "overwrite", df, load)
+        Columns that only ``columns_of`` has stay in the table, filled with NULL.
+        """
+        if columns_of is not None:
+            gone = [field for field in columns_of.schema if field.name not in df.columns]
+            df = df.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in gone])
+        df.write.mode("overwrite").parquet(self.path(name))
 
-    def append(self, name: str, df: DataFrame, load: str | None = None) -> int:
+    def append(self, name: str, df: DataFrame) -> None:
         """Add rows; the first append creates the table."""
-        return self._commit(name, "append" if self.exists(name) else "overwrite", df, load)
+        df.write.mode("append").parquet(self.path(name))
+
+    def replace_partitions(self, name: str, df: DataFrame, *partition: str) -> None:
+        """Replace the partitions that ``df`` has rows of; the files of all others stay as they are.
 
-    def create_if_absent(self, name: str, df: DataFrame, load: str | None = None) -> bool:
-        """Write ``df`` as the table only when the table does not exist yet."""
-        if self.exists(name):
-            return False
-        self._commit(name, "overwrite", df, load)
-        return True
+        ``df`` may read the table, as Spark swaps partitions once all rows are written.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition).parquet(self.path(name))

@@ -7,6 +7,8 @@ test; spacing and case are significant.
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,7 +180,6 @@ def test_no_duplicates_gives_an_empty_audit(spark, scratch):
     rows = shipment_rows(spark, DROP_1[:3], T1, "shipments/1.csv")
     wh = FreightWarehouse(spark, scratch)
     wh.load_fact(rows)
-    assert wh.store.exists("shipments_duplicates_audit")
     assert wh.audit().count() == 0
 
 
@@ -240,32 +241,91 @@ def test_older_dimension_rows_do_not_replace_newer_ones(spark, scratch):
     assert a == b
 
 
-def test_load_that_fails_before_the_fact_write_recovers_on_rerun(spark, scratch, two_drops):
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.mark.parametrize("written", [False, True])
+@pytest.mark.parametrize("stream", [False, True])
+def test_load_that_fails_half_way_recovers_on_rerun(spark, scratch, two_drops, written, stream):
+    """The job stops before or after half of its partitions are written; a new one over the same folder repeats the load."""
     d1, d2 = two_drops
-    clean_run = FreightWarehouse(spark, scratch + "/clean")
-    clean_run.load_fact(d1)
-    clean_run.load_fact(d1.unionByName(d2))
 
-    wh = FreightWarehouse(spark, scratch + "/crash")
-    wh.load_fact(d1)
-    real_overwrite = wh.store.overwrite
+    def load(wh, second):
+        if stream:
+            return wh.load_fact(d2 if second else d1, incremental=False, load_id=f"batch-{int(second)}")
+        return wh.load_fact(d1.unionByName(d2) if second else d1)
 
-    def fail_on_fact(name, df, **kwargs):
-        if name == "shipments_silver":
-            raise RuntimeError("lost the job after the audit was written")
-        return real_overwrite(name, df, **kwargs)
+    clean_run = FreightWarehouse(spark, scratch + "/clean", buckets=4)
+    wh = FreightWarehouse(spark, scratch + "/crash", buckets=4)
+    for table in (clean_run, wh):
+        load(table, False)
+    load(clean_run, True)
+    replace = wh.store.replace_partitions
 
-    wh.store.overwrite = fail_on_fact
+    def fail(name, df, *partition):
+        if written:
+            replace(name, df.filter(F.col("bucket") % 2 == 0), *partition)
+        raise RuntimeError("lost the job")
+
+    wh.store.replace_partitions = fail
     with pytest.raises(RuntimeError):
-        wh.load_fact(d1.unionByName(d2))
-    wh.store.overwrite = real_overwrite
-    # A fresh job over the same folder picks the load up again.
+        load(wh, True)
     again = FreightWarehouse(spark, scratch + "/crash")
-    again.load_fact(d1.unionByName(d2))
+    load(again, True)
+    assert _sorted(again.fact()) == _sorted(clean_run.fact())
+    assert _sorted(again.audit()) == _sorted(clean_run.audit())
+    assert not load(again, True).written
+
+
+def _files(folder):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{folder}/shipment_versions/bucket=*/*.parquet")}
 
-    def rows(df):
-        return sorted(map(tuple, df.collect()), key=str)
 
-    assert rows(again.fact()) == rows(clean_run.fact())
-    assert rows(again.audit()) == rows(clean_run.audit())
-    assert again.fact().count() + again.audit().count() == d1.count() + d2.count()
+def test_small_load_leaves_other_partitions_as_they_were(spark, scratch, two_drops):
+    """A load of two ids rewrites at most two of 16 partitions; ids of one partition may be many."""
+    d1, _ = two_drops
+    wh = FreightWarehouse(spark, scratch, buckets=16)
+    wh.load_fact(d1)
+    before = _files(scratch)
+    wh.load_fact(d1.unionByName(shipment_rows(spark, DROP_2[:2], T2, "shipments/2.csv")))
+    after = _files(scratch)
+    changed = {os.path.dirname(f) for f in before.items() ^ after.items() for f in f[:1]}
+    assert 1 <= len(changed) <= 2
+    assert (wh.fact().count(), wh.audit().count()) == (8, 2)
+
+
+def test_withdrawn_loads_leave_what_the_remaining_rows_give(spark, scratch, two_drops):
+    d1, d2 = two_drops
+    T3 = T2 + dt.timedelta(days=1)
+    d3 = shipment_rows(spark, [DROP_2[0], DROP_1[1], ("NEW", *DROP_1[2][1:])], T3, "shipments/3.csv", repeat_line=0)
+    whole = d1.unionByName(d2).unionByName(d3)
+    wh = FreightWarehouse(spark, scratch + "/all", buckets=4)
+    wh.load_fact(whole)
+    for start, end, left in ((T2, T3, d1.unionByName(d3)), (T3, T3 + dt.timedelta(days=1), d1), (T1, T2, d1.limit(0))):
+        assert wh.withdraw(start, end).written
+        rebuilt = FreightWarehouse(spark, f"{scratch}/{start:%d}")
+        rebuilt.load_fact(left)
+        assert _sorted(wh.fact()) == _sorted(rebuilt.fact())
+        assert _sorted(wh.audit()) == _sorted(rebuilt.audit())
+        assert wh.fact().count() + wh.audit().count() == left.count()
+        assert not wh.withdraw(start, end).written
+        assert not wh.load_fact(whole).written
+    assert not wh.withdraw(T3 + dt.timedelta(days=9), T3 + dt.timedelta(days=10)).written
+
+
+def test_a_second_session_finds_and_extends_the_tables(spark, scratch, two_drops):
+    d1, d2 = two_drops
+    FreightWarehouse(spark, scratch).refresh(d1, *dims(spark))
+    second = spark.newSession()
+    wh = FreightWarehouse(second, scratch)
+    assert wh.fact().count() == 7
+    wh.register_views("freight_")
+    sql = "SELECT count(*), round(sum(freight_cost_usd), 2) FROM freight_base"
+    assert tuple(second.sql(sql).first()) == (7, 370.5)
+    assert not wh.refresh(d1, *dims(spark))
+    assert wh.refresh(d1.unionByName(d2), *dims(spark))
+    wh.register_views("freight_")
+    assert tuple(second.sql(sql).first()) == (8, 392.25)
+    changes = {r["table_name"]: tuple(r)[1:] for r in wh.publish_changes().collect()}
+    assert changes["base"] == (7, 8, 6) and changes["daily_shipments"] == (3, 3, 1)
