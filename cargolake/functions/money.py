@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,6)"
 # Amounts from here on do not fit MONEY. They are feed errors, and must not stop a report.
 TOO_LARGE = 1e32
+# MONEY holds the total of 10^12 amounts below this one.
+_ROUGH_FROM = 1e20
 
 
 def _col(c: Column | str) -> Column:
@@ -77,6 +79,22 @@ def money_avg(c: Column | str) -> Column:
     return _unless_too_large(rounded_ratio(F.try_sum(exact_money(c)), rows), c, F.sum(_col(c)) / rows)
 
 
+def exact_and_rough(c: Column | str) -> tuple[Column, Column]:
+    """An amount as a decimal and a double of which one is 0, so that sums and differences of either stay in range.
+
+    Only amounts from 1E20 on, which are feed errors, are taken as doubles.
+    """
+    c = _col(c)
+    rough = F.abs(c) >= _ROUGH_FROM
+    return F.when(rough, F.lit(0)).otherwise(c).cast(MONEY), F.when(rough, c).otherwise(F.lit(0.0))
+
+
+def joined_money(exact: Column, rough: Column, places: int | None = 2) -> Column:
+    """A total of decimals and one of doubles as one double, rounded half away from zero unless ``places`` is None."""
+    rounded = exact if places is None else F.round(exact, places)
+    return F.when(rough == 0, rounded.cast("double")).otherwise(exact.cast("double") + rough)
+
+
 def money_parts(c: Column | str) -> Column:
     """Aggregate: the sum of a cost column as a struct that :func:`merged_money` can add to others."""
     return F.struct(

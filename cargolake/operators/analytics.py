@@ -9,6 +9,8 @@ positions of :mod:`cargolake.operators.ordering`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from cargolake.operators.marts import (
     row_count,
     status_count,
 )
-from cargolake.operators.ordering import POSITION, global_positions, rank_in_groups
+from cargolake.operators.ordering import counted_positions, global_positions, values_at_ranks
 
 UNKNOWN_STATUS = "UNKNOWN"
 
@@ -116,14 +118,16 @@ def customer_rank_in_country(base: DataFrame) -> DataFrame:
         "country_share",
         F.when(F.col("_country") != 0, F.col("_exact").cast("double") / F.col("_country").cast("double")),
     )
-    ranked = rank_in_groups(
-        with_share,
-        ["customer_country"],
-        [F.col("revenue").desc()],
-        row_number=None,
-        rank=("country_rank", ["revenue"]),
+    # Revenues are ranked once each, as many customers may share one.
+    ranks = counted_positions(with_share, ["customer_country"], "revenue", ascending=False)
+    ranked = _null_safe_join(with_share, ranks, ["customer_country", "revenue"])
+    return ranked.select(
+        "customer_id",
+        "customer_country",
+        "revenue",
+        F.col("first_rank").cast("int").alias("country_rank"),
+        "country_share",
     )
-    return ranked.select("customer_id", "customer_country", "revenue", "country_rank", "country_share")
 
 
 def customer_revenue_concentration(base: DataFrame) -> DataFrame:
@@ -600,30 +604,18 @@ def freight_cost_histogram(fact: DataFrame) -> DataFrame:
 def group_medians(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
     """Exact median of ``value`` per group (NULL group keys as values): the middle value, or
     the mean of the two middle values for an even count.
-
-    Rows get global positions in (group, value) order from a range-partitioned
-    sort, so a group holding most of the rows is split over many tasks. Each
-    group's first position and size (one row per group) give the positions of
-    its one or two middle rows, which are fetched with a join on the position,
-    a unique key.
     """
-    pos = global_positions(df.select(*groups, value), [F.col(g).asc() for g in groups] + [F.col(value).asc()])
-    spans = pos.groupBy(*groups).agg(F.min(POSITION).alias("_start"), F.count(F.lit(1)).alias("_size"))
-    half = F.floor((F.col("_size") - 1) / 2).cast("long")
-    lower = F.col("_start") + half
-    upper = F.col("_start") + F.col("_size") - 1 - half
-    middle_positions = spans.select(F.explode(F.array_distinct(F.array(lower, upper))).alias(POSITION))
-    middle = pos.join(middle_positions, POSITION)
-    return middle.groupBy(*groups).agg(F.avg(value).alias(name))
+    middle = values_at_ranks(
+        df, groups, value, {"_low": lambda n: F.floor((n + 1) / 2), "_high": lambda n: F.floor(n / 2) + 1}
+    )
+    mean = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise((F.col("_low") + F.col("_high")) / 2)
+    return middle.select(*groups, mean.cast("double").alias(name))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    on = [left[k].eqNullSafe(right[k]) for k in keys]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
+    same = reduce(lambda a, b: a & b, [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys])
     extra = [c for c in right.columns if c not in keys]
-    return left.join(right, cond).select(left["*"], *[right[c] for c in extra])
+    return left.alias("l").join(right.alias("r"), same).select("l.*", *[F.col(f"r.{c}") for c in extra])
 
 
 # Scales the median absolute deviation to a standard deviation for normally distributed values.

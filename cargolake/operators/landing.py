@@ -6,15 +6,16 @@ costs one short string per file however large the file is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolake.sources.csvtext import content_lines, split_fields
+from cargolake.functions.amounts import DECIMAL_TEXT
+from cargolake.sources.csvtext import RESCUED, bind_records, content_lines, header_names, split_fields
 
 
 def file_headers(landing: DataFrame) -> DataFrame:
     """(source, path, modified, header) with the header's field names."""
-    first_line = F.regexp_replace(F.substring_index("content", "\n", 1), "\r$", "")
+    first_line = F.regexp_replace(F.substring_index("content", "\n", 1), r"\r\z", "")
     return landing.select("source", "path", "modified", split_fields(first_line).alias("header"))
 
 
@@ -42,6 +43,66 @@ def infer_source_schema(landing: DataFrame) -> DataFrame:
     )
 
 
+def infer_column_types(landing: DataFrame) -> DataFrame:
+    """Per source and column name, the narrowest type that all values have, with the counts it rests on.
+
+    ``bigint``, ``double`` and ``date`` need every value to fit; one misfit, or no
+    value at all, makes the column a ``string``. Values are taken as written, and
+    lines with more or fewer fields than their header are left out.
+    """
+    lines = content_lines(landing.select("path", "source", "content"))
+    headers = header_names(lines, "path")
+    fields = split_fields("line")
+    cells = (
+        lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+        .join(headers, "path")
+        .filter(F.size(fields) == F.size("header"))
+        .select("source", F.explode(F.arrays_zip(F.col("header").alias("name"), fields.alias("value"))).alias("cell"))
+    )
+    value = F.col("cell.value")
+    is_integer = value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull()
+    is_date = value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull()
+    counts = cells.groupBy("source", F.col("cell.name").alias("column_name")).agg(
+        F.count(value).alias("filled"),
+        F.count_if(is_integer).alias("integers"),
+        F.count_if(value.rlike(DECIMAL_TEXT)).alias("numbers"),
+        F.count_if(is_date).alias("dates"),
+    )
+    # A file may have a header only.
+    names = file_headers(landing).select("source", F.explode("header").alias("column_name")).distinct()
+
+    def count(c: str) -> Column:
+        return F.coalesce(c, F.lit(0))
+
+    filled = count("filled")
+    data_type = (
+        F.when(filled == 0, "string")
+        .when(filled == F.col("integers"), "bigint")
+        .when(filled == F.col("numbers"), "double")
+        .when(filled == F.col("dates"), "date")
+        .otherwise("string")
+    )
+    return (
+        names.filter(F.col("column_name").isNotNull())
+        .join(counts, ["source", "column_name"], "left")
+        .select(
+            "source",
+            "column_name",
+            data_type.alias("data_type"),
+            *[count(c).alias(c) for c in ("filled", "integers", "numbers", "dates")],
+        )
+    )
+
+
+def typed_records(landing: DataFrame, source: str, types: dict[str, str]) -> DataFrame:
+    """The records of one source with the given column types; what doesn't fit its type is NULL."""
+    files = landing.filter(F.col("source") == source).select("path", "modified", "content")
+    lines = content_lines(files)
+    records = bind_records(lines, header_names(lines, "path"), "path", list(types))
+    values = [F.col(f"`{name}`").try_cast(data_type).alias(name) for name, data_type in types.items()]
+    return records.select(*values, RESCUED, "path", "modified", "line_no")
+
+
 def widen_schema(stored: DataFrame | None, found: DataFrame) -> DataFrame:
     """The stored schema with newly found columns appended after the known ones, per source."""
     if stored is None:

@@ -11,9 +11,10 @@ aggregations that Spark reduces map-side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POSITION = "_position"
@@ -23,9 +24,15 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def global_positions(df: DataFrame, order: list[Column], name: str = POSITION) -> DataFrame:
+def global_positions(
+    df: DataFrame, order: list[Column], name: str = POSITION, copies: str | None = None
+) -> DataFrame:
     """``df`` with a 1-based position in the total order ``order``.
 
+    With ``copies``, a column of counts, a row stands for that many rows and gets
+    the position of the last. Equal rows can be counted first that way, as a sort
+    cannot spread them over several tasks.
+
     The sorted rows are checkpointed to the shared checkpoint folder, so the
     partition layout the offsets refer to is fixed and the lineage is cut.
     """
@@ -39,19 +46,23 @@ def global_positions(df: DataFrame, order: list[Column], name: str = POSITION) -
         )
         .checkpoint(eager=True)
     )
-    counts = sorted(
-        (r["_pid"], r["n"]) for r in staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
-    )
+    size = F.count(F.lit(1)) if copies is None else F.sum(copies)
+    counts = sorted((r["_pid"], r["n"]) for r in staged.groupBy("_pid").agg(size.alias("n")).collect())
     offsets, running = [], 0
     for pid, n in counts:
         offsets.append((pid, running))
         running += n
     # One row per partition: the size of this table is bounded by the partition count.
     offset_table = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
-    local_index = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    if copies is None:
+        local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1
+    else:
+        # One window per sorted partition, which one task has held before.
+        local = F.sum(copies).over(Window.partitionBy("_pid").orderBy("_mono"))
     return (
-        staged.join(F.broadcast(offset_table), "_pid")
-        .withColumn(name, F.col("_offset") + local_index + 1)
+        staged.withColumn(name, local)
+        .join(F.broadcast(offset_table), "_pid")
+        .withColumn(name, F.col("_offset") + F.col(name))
         .drop("_pid", "_mono", "_offset")
     )
 
@@ -117,3 +128,44 @@ def previous_in_order(
         *[pos[c] for c in df.columns],
         *[F.when(same_group, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
     )
+
+
+def counted_positions(df: DataFrame, groups: list[str], value: str, ascending: bool = True) -> DataFrame:
+    """One row per group and distinct value: its first and last rank in the group, and the group's size.
+
+    Adds ``first_rank``, ``last_rank`` and ``group_size``. NULL group keys are values.
+    """
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    by_value = F.col(value).asc() if ascending else F.col(value).desc()
+    pos = global_positions(counts, [*[F.col(g).asc() for g in groups], by_value], copies="_n")
+    spans = pos.groupBy(*groups).agg(
+        F.min(F.col(POSITION) - F.col("_n")).alias("_before"), F.sum("_n").alias("group_size")
+    )
+    last = F.col(POSITION) - F.col("_before")
+    same_group = reduce(lambda a, b: a & b, [F.col(f"p.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups])
+    return (
+        pos.alias("p")
+        .join(spans.alias("s"), same_group)
+        .select(
+            *[F.col(f"p.{c}").alias(c) for c in [*groups, value]],
+            (last - F.col("_n") + 1).alias("first_rank"),
+            last.alias("last_rank"),
+            "group_size",
+        )
+    )
+
+
+def values_at_ranks(
+    df: DataFrame, groups: list[str], value: str, ranks: dict[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """Per group, the values at some ranks (from 1, ascending), each worked out from the group's size.
+
+    Equal values are counted first, so neither a large group nor a very common
+    value gathers in one task.
+    """
+    counted = counted_positions(df, groups, value)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when(rank.between(F.col("first_rank"), F.col("last_rank")), F.col(value)))
+
+    return counted.groupBy(*groups).agg(*[at(rank(F.col("group_size"))).alias(name) for name, rank in ranks.items()])

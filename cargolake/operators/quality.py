@@ -17,10 +17,14 @@ from cargolake.functions.amounts import parse_amount, positive_or_zero
 from cargolake.functions.dates import date_layout, parse_date
 from cargolake.functions.text import normalize_code, normalize_name
 from cargolake.operators.cleanse import (
+    CARRIER_SOURCE_COLUMNS,
+    CUSTOMER_SOURCE_COLUMNS,
+    PRODUCT_SOURCE_COLUMNS,
     SHIPMENT_MODES,
     SHIPMENT_SOURCE_COLUMNS,
     SHIPMENT_STATUSES,
 )
+from cargolake.operators.versions import ARRIVAL_ORDER
 
 VALUE = "_value"
 
@@ -184,17 +188,21 @@ def ambiguous_shipment_dates(raw: DataFrame) -> DataFrame:
     )
 
 
+def _failed_checks() -> dict[str, Column]:
+    """What can make a raw shipment line invalid, in the order in which it is reported."""
+    sid = F.col("shipment_id")
+    return {
+        "missing_id": sid.isNull() | (F.trim(sid) == ""),
+        "bad_date": parse_date("shipment_date").isNull(),
+        "bad_cost": ~F.coalesce(_usable_amount(F.col("freight_cost_usd")), F.lit(False)),
+        "malformed_line": F.col("_rescued_data").isNotNull(),
+    }
+
+
 def quarantine_invalid_shipments(raw: DataFrame) -> DataFrame:
     """Raw shipment lines failing a check, once per (file, line), with the reasons in order."""
-    sid = F.col("shipment_id")
-    checks = [
-        ("missing_id", sid.isNull() | (F.trim(sid) == "")),
-        ("bad_date", parse_date("shipment_date").isNull()),
-        ("bad_cost", ~F.coalesce(_usable_amount(F.col("freight_cost_usd")), F.lit(False))),
-        ("malformed_line", F.col("_rescued_data").isNotNull()),
-    ]
     reasons = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()
+        F.array(*[F.when(failed, F.lit(name)) for name, failed in _failed_checks().items()]), lambda x: x.isNotNull()
     )
     lines = raw.select(
         "source_file", "line_no", "ingestion_time", "shipment_id", reasons.alias("reasons")
@@ -205,6 +213,22 @@ def quarantine_invalid_shipments(raw: DataFrame) -> DataFrame:
     return once.select("source_file", "line_no", "_row.shipment_id", "_row.reasons")
 
 
+def quarantine_trend(raw: DataFrame) -> DataFrame:
+    """Per source file and load day: its lines, those failing a check, and how many fail each check."""
+    checks = _failed_checks()
+    # Repeats of a line are equal in all columns, so any of them will do.
+    lines = raw.groupBy("source_file", "ingestion_time", "line_no").agg(
+        *[F.max(failed).cast("int").alias(name) for name, failed in checks.items()]
+    )
+    quarantined = F.sum(F.greatest(*checks))
+    return lines.groupBy("source_file", F.to_date("ingestion_time").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        quarantined.alias("quarantined"),
+        *[F.sum(name).alias(name) for name in checks],
+        (quarantined / F.count(F.lit(1))).alias("quarantined_share"),
+    )
+
+
 def customer_version_conflicts(raw: DataFrame) -> DataFrame:
     """Customers whose raw rows disagree in id spelling, name, country or city."""
     grouped = (
@@ -222,3 +246,56 @@ def customer_version_conflicts(raw: DataFrame) -> DataFrame:
     return grouped.filter(
         (F.col("id_spellings") > 1) | (F.col("names") > 1) | (F.col("countries") > 1) | (F.col("cities") > 1)
     )
+
+
+# Source columns of each raw feed; the first one is its key.
+FEED_COLUMNS = {
+    "shipment_rows": SHIPMENT_SOURCE_COLUMNS,
+    "customer_rows": CUSTOMER_SOURCE_COLUMNS,
+    "product_rows": PRODUCT_SOURCE_COLUMNS,
+    "carrier_rows": CARRIER_SOURCE_COLUMNS,
+}
+
+
+def lost_values(raw: DataFrame, table_name: str) -> DataFrame:
+    """Values of a raw feed that a newer version of the record left blank or unusable, with the last usable text.
+
+    Versions replace whole rows, so such a value is gone from the cleaned tables.
+    ``lost_at`` is the load time of the version after the last usable one.
+    """
+    key, *columns = [c for c in FEED_COLUMNS[table_name] if c in raw.columns]
+    record = normalize_code(key)
+    versions = raw.filter(record != "").select(
+        record.alias("record_id"), F.struct(*ARRIVAL_ORDER).alias("arrival"), *columns
+    )
+    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+    cells = versions.select(
+        "record_id", "arrival", F.expr(f"stack({len(columns)}, {pairs}) as (column_name, {VALUE})")
+    )
+    value = F.col(VALUE)
+    readable = (
+        F.when(F.col("column_name") == "shipment_date", parse_date(value).isNotNull())
+        .when(F.col("column_name").isin("freight_cost_usd", "weight_kg"), F.coalesce(_usable_amount(value), F.lit(False)))
+        .otherwise(True)
+    )
+    usable = F.coalesce(F.trim(value) != "", F.lit(False)) & readable
+    lost = (
+        cells.groupBy("record_id", "column_name")
+        .agg(F.max(F.when(usable, F.struct("arrival", VALUE))).alias("seen"), F.max("arrival").alias("newest"))
+        .filter(F.col("seen.arrival") < F.col("newest"))
+    )
+    later = F.expr("l.record_id = v.record_id AND v.arrival > l.seen.arrival")
+    return (
+        lost.alias("l")
+        .join(versions.select("record_id", "arrival").alias("v"), later)
+        .groupBy("l.record_id", "column_name", "seen")
+        .agg(F.min("v.arrival.ingestion_time").alias("lost_at"))
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "record_id",
+            "column_name",
+            F.col(f"seen.{VALUE}").alias("last_text"),
+            F.col("seen.arrival.ingestion_time").alias("last_seen"),
+            "lost_at",
+        )
+    )

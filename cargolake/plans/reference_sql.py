@@ -787,6 +787,196 @@ SELECT per.cohort_month, per.months_since, sz.cohort_size, per.active_customers,
        per.active_customers / sz.cohort_size AS retention
 FROM per JOIN sz USING (cohort_month)"""
 
+# -- what later loads change ---------------------------------------------------------
+
+_WITHOUT_JUNE = _FACT.replace(
+    "FROM shipment_rows",
+    "FROM shipment_rows WHERE NOT (ingestion_time >= TIMESTAMP '2025-06-01' AND ingestion_time < TIMESTAMP '2025-07-01')",
+)
+WITHDRAW_LOADS_SQL = f"WITH {_WITHOUT_JUNE} SELECT * FROM fact"
+
+KPI_HISTORY_AS_KNOWN_SQL = f"""WITH {_CLEAN},
+months AS (
+    SELECT unnest(generate_series(
+        date_trunc('month', min(ingestion_time)), date_trunc('month', max(ingestion_time)), INTERVAL 1 MONTH
+    ))::DATE AS month FROM clean
+),
+known AS (
+    SELECT m.month, c.*, row_number() OVER (PARTITION BY m.month, shipment_id ORDER BY {_ARRIVAL_DESC}) AS rn
+    FROM months m JOIN clean c ON c.ingestion_time < m.month + INTERVAL 1 MONTH
+)
+SELECT month, count(*) AS total_shipments, {_REVENUE} AS revenue,
+       count(DISTINCT customer_id) AS customers, {_RATE} AS deliverycompletionrate
+FROM known WHERE rn = 1 GROUP BY month"""
+
+COUNTRY_REVENUE_RESTATEMENT_SQL = f"""WITH {_BASE},
+customer_loads AS (SELECT * FROM {_CLEAN_CUSTOMERS}),
+placed AS (
+    SELECT f.shipment_id, f.customer_id, f.freight_cost_usd,
+        coalesce((
+            SELECT arg_max(c.country, (c.ingestion_time, c.file_modified, c.source_file, c.line_no))
+            FROM customer_loads c WHERE c.customer_id = f.customer_id AND c.ingestion_time <= f.ingestion_time
+        ), 'Unknown') AS country_then
+    FROM fact f
+)
+SELECT country_then, customer_country AS country_now, count(*) AS shipments, {_money('p.freight_cost_usd')} AS revenue
+FROM placed p JOIN base b ON p.shipment_id IS NOT DISTINCT FROM b.shipment_id
+GROUP BY ALL"""
+
+BUILD_CUSTOMER_HISTORY_SQL = f"""WITH loads AS (
+    SELECT * FROM {_CLEAN_CUSTOMERS}
+    QUALIFY row_number() OVER (PARTITION BY customer_id, ingestion_time ORDER BY {_ARRIVAL_DESC}) = 1
+),
+marked AS (
+    SELECT *, lag(ingestion_time) OVER w IS NULL
+        OR lag(customer_name) OVER w <> customer_name OR lag(country) OVER w <> country
+        OR lag(city) OVER w <> city OR lag(tier) OVER w IS DISTINCT FROM tier AS begins
+    FROM loads WINDOW w AS (PARTITION BY customer_id ORDER BY ingestion_time)
+)
+SELECT customer_id, customer_name, country, city, tier, ingestion_time AS valid_from,
+       lead(ingestion_time) OVER w AS valid_to, lead(ingestion_time) OVER w IS NULL AS is_current
+FROM marked WHERE begins WINDOW w AS (PARTITION BY customer_id ORDER BY ingestion_time)"""
+
+CARRIER_DELIVERY_DAYS_SQL = f"""WITH {_FACT},
+reported AS (
+    SELECT shipment_id, min((ingestion_time, file_modified, source_file, line_no)) AS first_row,
+        min((ingestion_time, file_modified, source_file, line_no)) FILTER (WHERE shipment_status = 'DELIVERED') AS report
+    FROM clean GROUP BY shipment_id
+),
+d AS (
+    SELECT f.carrier_id, f.shipment_mode, CASE WHEN r.first_row < r.report
+        THEN date_diff('day', f.shipment_date::DATE, (r.report[1])::DATE) END AS days
+    FROM fact f JOIN reported r USING (shipment_id) WHERE f.shipment_status = 'DELIVERED'
+)
+SELECT carrier_id, shipment_mode, count(*) AS delivered, count(days) AS measured,
+    list_sort(list(days) FILTER (WHERE days IS NOT NULL))[ceil(count(days) * 0.5)::BIGINT] AS median_days,
+    list_sort(list(days) FILTER (WHERE days IS NOT NULL))[((count(days) * 9 + 9) // 10)::BIGINT] AS p90_days
+FROM d GROUP BY ALL"""
+
+SUSPECTED_DOUBLE_BOOKINGS_SQL = f"""WITH {_FACT}
+SELECT shipment_id, min(shipment_id) OVER w AS first_id, count(*) OVER w AS bookings,
+       customer_id, shipment_date, freight_cost_usd
+FROM fact WHERE shipment_id IS NOT NULL AND shipment_date IS NOT NULL AND freight_cost_usd > 0
+WINDOW w AS (PARTITION BY customer_id, product_id, carrier_id, origin_port, destination_port, shipment_date, freight_cost_usd)
+QUALIFY count(*) OVER w > 1"""
+
+LATE_VERSION_COST_CORRECTIONS_SQL = f"""WITH {_CLEAN},
+v AS (
+    SELECT shipment_id, ingestion_time::DATE AS load_date, freight_cost_usd::DECIMAL(38,6) AS cost,
+        lag(freight_cost_usd::DECIMAL(38,6)) OVER (
+            PARTITION BY shipment_id ORDER BY ingestion_time, file_modified, source_file, line_no) AS before
+    FROM clean WHERE shipment_id IS NOT NULL
+)
+SELECT load_date, count(DISTINCT shipment_id) AS shipments, count(*) AS corrections,
+    round(coalesce(sum(cost - before) FILTER (WHERE cost > before), 0), 2)::DOUBLE AS increase,
+    round(coalesce(sum(cost - before) FILTER (WHERE cost < before), 0), 2)::DOUBLE AS decrease,
+    round(sum(cost - before), 2)::DOUBLE AS total_correction
+FROM v WHERE cost <> before GROUP BY load_date"""
+
+QUARANTINE_TREND_BY_FILE_SQL = f"""WITH lines AS (
+    SELECT DISTINCT source_file, ingestion_time, line_no,
+        coalesce(trim(shipment_id, ' '), '') = '' AS missing_id,
+        {_date('shipment_date')} IS NULL AS bad_date,
+        {_positive(_amount('freight_cost_usd'))} = 0 AS bad_cost,
+        _rescued_data IS NOT NULL AS malformed_line
+    FROM shipment_rows
+)
+SELECT source_file, ingestion_time::DATE AS load_date, count(*) AS lines,
+    count(*) FILTER (WHERE missing_id OR bad_date OR bad_cost OR malformed_line) AS quarantined,
+    count(*) FILTER (WHERE missing_id) AS missing_id, count(*) FILTER (WHERE bad_date) AS bad_date,
+    count(*) FILTER (WHERE bad_cost) AS bad_cost, count(*) FILTER (WHERE malformed_line) AS malformed_line,
+    count(*) FILTER (WHERE missing_id OR bad_date OR bad_cost OR malformed_line) / count(*) AS quarantined_share
+FROM lines GROUP BY ALL"""
+
+CUSTOMER_BILLING_RUN_SQL = f"""WITH {_CLEAN},
+states AS (
+    SELECT shipment_id, date_trunc('month', ingestion_time)::DATE AS month, customer_id, freight_cost_usd::DECIMAL(38,6) AS cost
+    FROM clean QUALIFY row_number() OVER (PARTITION BY shipment_id, date_trunc('month', ingestion_time) ORDER BY {_ARRIVAL_DESC}) = 1
+),
+paired AS (
+    SELECT *, lag(month) OVER w AS before, lag(customer_id) OVER w AS old_customer, lag(cost) OVER w AS old_cost
+    FROM states WINDOW w AS (PARTITION BY shipment_id ORDER BY month)
+),
+entries AS (
+    SELECT month, customer_id, before IS NULL AS is_new,
+        cost - CASE WHEN old_customer = customer_id THEN old_cost ELSE 0 END AS amount FROM paired
+    UNION ALL
+    SELECT month, old_customer, false, -old_cost FROM paired WHERE old_customer <> customer_id
+)
+SELECT month AS billing_month, customer_id, count(*) FILTER (WHERE is_new) AS new_shipments,
+    round(coalesce(sum(amount) FILTER (WHERE is_new), 0), 2)::DOUBLE AS new_charges,
+    count(*) FILTER (WHERE NOT is_new) AS corrected_shipments,
+    round(coalesce(sum(amount) FILTER (WHERE NOT is_new), 0), 2)::DOUBLE AS corrections,
+    round(sum(amount), 2)::DOUBLE AS amount_due
+FROM entries WHERE is_new OR amount <> 0 GROUP BY ALL"""
+
+DASHBOARD_KPIS_SQL = f"""WITH {_BASE}
+SELECT 'total_shipments' AS kpi, NULL AS member, count(*)::DOUBLE AS value FROM base
+UNION ALL SELECT 'total_revenue', NULL, {_REVENUE} FROM base
+UNION ALL SELECT 'active_customers', NULL, count(DISTINCT customer_id)::DOUBLE FROM base
+UNION ALL SELECT 'delivery_completion_pct', NULL, {_RATE} FROM base
+UNION ALL SELECT 'revenue_by_country', customer_country, {_REVENUE} FROM base GROUP BY ALL
+UNION ALL SELECT 'revenue_by_category', category, {_REVENUE} FROM base GROUP BY ALL
+UNION ALL SELECT 'shipments_by_category', category, count(*)::DOUBLE FROM base GROUP BY ALL"""
+
+
+def _lost(table: str, key: str, columns: dict[str, str]) -> str:
+    """Lost values of one feed; ``columns`` maps each column to the test of a usable text."""
+    order = "ingestion_time, file_modified, source_file, line_no"
+    parts = [
+        f"""SELECT '{table}' AS table_name, r AS record_id, '{c}' AS column_name, arg_max(v, o) AS last_text,
+            max(o)[1] AS last_seen, (SELECT min(n.ingestion_time) FROM {table} n
+                WHERE {_code('n.' + key)} = r AND (n.ingestion_time, n.file_modified, n.source_file, n.line_no) > max(o)) AS lost_at
+        FROM (SELECT {_code(key)} AS r, {c} AS v, ({order}) AS o, max(({order})) OVER (PARTITION BY {_code(key)}) AS newest
+            FROM {table} WHERE {_code(key)} <> '')
+        WHERE trim(v, ' ') <> '' AND {usable} GROUP BY r, newest HAVING max(o) < newest"""
+        for c, usable in columns.items()
+    ]
+    return " UNION ALL ".join(parts)
+
+
+_READ_AMOUNT = _positive(_amount("v")) + " > 0"
+RECOVER_LOST_VALUES_SQL = " UNION ALL ".join(
+    [
+        _lost(
+            "shipment_rows",
+            "shipment_id",
+            dict.fromkeys(
+                ["customer_id", "product_id", "carrier_id", "origin_port", "destination_port", "shipment_mode", "shipment_status"],
+                "true",
+            )
+            | {"shipment_date": _date("v") + " IS NOT NULL", "freight_cost_usd": _READ_AMOUNT},
+        ),
+        _lost("customer_rows", "customer_id", dict.fromkeys(["customer_name", "country", "city", "tier"], "true")),
+        _lost("product_rows", "product_id", {"product_name": "true", "category": "true", "weight_kg": _READ_AMOUNT}),
+        _lost("carrier_rows", "carrier_id", dict.fromkeys(["carrier_name", "carrier_type", "country"], "true")),
+    ]
+)
+
+
+def _before_newest_month(sql: str) -> str:
+    """``sql`` over the rows loaded before the month of the newest shipment load."""
+    for table in ("shipment_rows", "customer_rows", "product_rows", "carrier_rows"):
+        cut = f"(SELECT * FROM {table} WHERE ingestion_time < (SELECT date_trunc('month', max(ingestion_time)) FROM all_shipment_rows))"
+        sql = sql.replace(f"FROM {table}", f"FROM {cut}")
+    return sql.replace("all_shipment_rows", "shipment_rows")
+
+
+REFRESH_GOLD_INCREMENT_SQL = f"WITH totals AS ({PUBLISH_GOLD_TABLES_SQL}), changes AS (" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name,
+        (SELECT count(*) FROM ({_before_newest_month(sql)})) AS rows_before,
+        (SELECT count(*) FROM ({sql})) AS rows_after,
+        (SELECT count(*) FROM (({_before_newest_month(sql)}) INTERSECT ALL ({sql}))) AS rows_unchanged"""
+    for name, sql in {
+        "base": BUILD_SHIPMENT_BASE_SQL,
+        "daily_shipments": GOLD_DAILY_SHIPMENTS_SQL,
+        "customer_summary": GOLD_CUSTOMER_SUMMARY_SQL,
+        "product_summary": GOLD_PRODUCT_SUMMARY_SQL,
+        "carrier_summary": GOLD_CARRIER_SUMMARY_SQL,
+    }.items()
+) + ") SELECT changes.*, shipments, total_cost FROM changes JOIN totals USING (table_name)"
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_shipment_rows": CLEAN_SHIPMENT_ROWS_SQL,
     "parse_shipment_dates": PARSE_SHIPMENT_DATES_SQL,
@@ -859,4 +1049,16 @@ REFERENCE_SQL: dict[str, str] = {
     "carrier_route_concentration": CARRIER_ROUTE_CONCENTRATION_SQL,
     "product_weight_outliers": PRODUCT_WEIGHT_OUTLIERS_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "withdraw_loads": WITHDRAW_LOADS_SQL,
+    "kpi_history_as_known": KPI_HISTORY_AS_KNOWN_SQL,
+    "country_revenue_restatement": COUNTRY_REVENUE_RESTATEMENT_SQL,
+    "build_customer_history": BUILD_CUSTOMER_HISTORY_SQL,
+    "carrier_delivery_days": CARRIER_DELIVERY_DAYS_SQL,
+    "suspected_double_bookings": SUSPECTED_DOUBLE_BOOKINGS_SQL,
+    "late_version_cost_corrections": LATE_VERSION_COST_CORRECTIONS_SQL,
+    "quarantine_trend_by_file": QUARANTINE_TREND_BY_FILE_SQL,
+    "customer_billing_run": CUSTOMER_BILLING_RUN_SQL,
+    "dashboard_kpis_sql": DASHBOARD_KPIS_SQL,
+    "recover_lost_values": RECOVER_LOST_VALUES_SQL,
+    "refresh_gold_increment": REFRESH_GOLD_INCREMENT_SQL,
 }

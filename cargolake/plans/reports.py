@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolake.operators import analytics, marts, model, network, sketches
+from cargolake.plans.dashboard_sql import DASHBOARD_KPIS
 from cargolake.plans.published import published
 
 
@@ -50,6 +51,12 @@ def kpi_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.kpi_overview(_base(spark, raw_dir))
 
 
+def dashboard_kpis_sql(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All dashboard figures, by SQL over the published tables, which are named ``freight_...`` in the session."""
+    published(spark, raw_dir).register_views("freight_")
+    return spark.sql(DASHBOARD_KPIS)
+
+
 def revenue_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.revenue_by_country(_base(spark, raw_dir))
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cargolake.functions.money import money_sum
 from cargolake.operators import marts
+from cargolake.operators.as_known import customer_states, periods, with_periods
 from cargolake.operators.cleanse import (
     FACT_COLUMNS,
     clean_carriers,
@@ -47,6 +48,7 @@ FACT = "shipments_silver"
 AUDIT = "shipments_duplicates_audit"
 FILES = "shipment_files"
 PUBLISHES = "publishes"
+CUSTOMER_HISTORY = "dim_customer_history"
 #: Partitions of the shipment versions. A table keeps the number that it was created with.
 BUCKETS = 32
 # What names one landed file.
@@ -99,6 +101,7 @@ class FreightWarehouse:
         self.spark = configure(spark)
         self.store = TableStore(spark, root)
         self.new_buckets = buckets
+        self._view_prefix: str | None = None
 
     # -- reading -------------------------------------------------------------
 
@@ -126,9 +129,10 @@ class FreightWarehouse:
     def register_views(self, prefix: str = "") -> list[str]:
         """Name the stored tables in the session's SQL; returns the names.
 
-        A session calls this to find tables that others have written, and again
-        to see the rows of a later publish.
+        This only reads the tables' schemas. The names follow later publishes of this
+        warehouse object; call it again to see what another session has published.
         """
+        self._view_prefix = prefix
         tables = {FACT: self.fact(), AUDIT: self.audit()}
         tables |= {name: self.dimension(name) for name in DIMENSIONS}
         tables |= {name: self.table(name) for name in GOLD_TABLES}
@@ -294,12 +298,33 @@ class FreightWarehouse:
         return rows.select(*FACT_COLUMNS, F.pmod(F.xxhash64("shipment_id"), F.lit(buckets)).cast("int").alias("bucket"))
 
     def load_dimension(self, name: str, raw: DataFrame) -> LoadReport:
-        """Type-1 load: the newest version per cleaned key, stored or incoming, stays whole.
+        """Type-1 load: the newest version per cleaned key, stored or incoming, stays whole."""
+        spec = DIMENSIONS[name]
+        return self._extend(name, raw, spec.clean, lambda rows: latest_per_key(rows, spec.key))
+
+    def load_customer_history(self, raw: DataFrame) -> LoadReport:
+        """Add the states of customers that new files bring, and work out their periods of validity."""
+        return self._extend(
+            CUSTOMER_HISTORY, raw, clean_customers, lambda rows: with_periods(customer_states(rows))
+        )
+
+    def customer_history(self) -> DataFrame:
+        """Every past and current state of each customer with its period of validity."""
+        return periods(self.store.read(CUSTOMER_HISTORY))
+
+    def _extend(
+        self,
+        name: str,
+        raw: DataFrame,
+        clean: Callable[[DataFrame], DataFrame],
+        merged: Callable[[DataFrame], DataFrame],
+    ) -> LoadReport:
+        """Replace a table with what ``merged`` makes of its rows and those of new files.
 
         The files loaded so far are listed in a table of their own, written after
-        the dimension. A load that fails in between is repeated without harm.
+        this one. A load that fails in between is repeated without harm.
         """
-        spec, log = DIMENSIONS[name], f"{name}_files"
+        log = f"{name}_files"
         stored = self.store.find(name)
         done = self.store.find(log) if stored is not None else None
         if done is not None:
@@ -308,11 +333,11 @@ class FreightWarehouse:
         rows = self._rows_of(raw, files)
         if rows is None:
             if stored is None:
-                self.store.overwrite(name, spec.clean(raw))
+                self.store.overwrite(name, merged(clean(raw)))
             return LoadReport(name, False)
-        incoming = spec.clean(rows)
-        known = incoming if stored is None else stored.unionByName(incoming, allowMissingColumns=True)
-        self.store.overwrite(name, latest_per_key(known, spec.key).select(*incoming.columns).checkpoint())
+        incoming = clean(rows)
+        known = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
+        self.store.overwrite(name, merged(known).checkpoint())
         self.store.append(log, files.select(*_FILE, "rows").coalesce(1))
         return LoadReport(name, True)
 
@@ -363,6 +388,8 @@ class FreightWarehouse:
             self.store.overwrite(self._gold_path(table, publish), build(stored), earlier)
         done = self.spark.createDataFrame([(publish, loads)], "publish long, loads long")
         self.store.append(PUBLISHES, done.coalesce(1))
+        if self._view_prefix is not None:
+            self.register_views(self._view_prefix)
 
     def gold_report(self) -> DataFrame:
         """Per published gold table: rows, shipments and total cost (they reconcile)."""
@@ -385,16 +412,33 @@ class FreightWarehouse:
             )
         return reduce(DataFrame.unionByName, parts)
 
-    def publish_changes(self) -> DataFrame:
-        """Per gold table, its rows before and after the latest publish, and those that stayed as they were."""
+    def publish_changes(self, before: int) -> DataFrame:
+        """Per gold table, its rows in publish ``before`` and in the latest, and those that are in both.
+
+        ``before`` is the latest publish or the one before it, as older ones are gone.
+        """
         now = self.publishes()
         parts = []
-        for table in GOLD_TABLES:
-            before, after = self.table(table, now - 1), self.table(table, now)
-            same = before.select(*after.columns).intersectAll(after)
-            counts = [df.agg(F.count(F.lit(1)).alias(name)) for df, name in ((before, "rows_before"), (after, "rows_after"), (same, "rows_unchanged"))]
-            whole = reduce(lambda a, b: a.join(b, F.lit(True)), counts)
-            parts.append(whole.select(F.lit(table.removeprefix("gold_")).alias("table_name"), "*"))
+        for name in GOLD_TABLES:
+            old, new = self.table(name, before), self.table(name, now)
+            columns = [c for c in new.columns if c in old.columns]
+            sides = old.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+                new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
+            )
+            rows = sides.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+            parts.append(
+                rows.agg(
+                    F.lit(name.removeprefix("gold_")).alias("table_name"),
+                    *[
+                        F.coalesce(F.sum(n), F.lit(0)).alias(label)
+                        for n, label in (
+                            (F.col("_old"), "rows_before"),
+                            (F.col("_new"), "rows_after"),
+                            (F.least("_old", "_new"), "rows_unchanged"),
+                        )
+                    ],
+                )
+            )
         return reduce(DataFrame.unionByName, parts)
 
     # -- whole chain ---------------------------------------------------------

@@ -325,7 +325,7 @@ def test_a_second_session_finds_and_extends_the_tables(spark, scratch, two_drops
     assert tuple(second.sql(sql).first()) == (7, 370.5)
     assert not wh.refresh(d1, *dims(spark))
     assert wh.refresh(d1.unionByName(d2), *dims(spark))
-    wh.register_views("freight_")
+    # The names follow the new publish.
     assert tuple(second.sql(sql).first()) == (8, 392.25)
-    changes = {r["table_name"]: tuple(r)[1:] for r in wh.publish_changes().collect()}
+    changes = {r["table_name"]: tuple(r)[1:] for r in wh.publish_changes(before=1).collect()}
     assert changes["base"] == (7, 8, 6) and changes["daily_shipments"] == (3, 3, 1)
