@@ -14,23 +14,34 @@ from cargolake.llm.packing import pack_documents
 from cargolake.llm.queries import tokenizer
 from cargolake.llm.simhash import keep_one_per_group
 from cargolake.llm.staging import staged
-from cargolake.llm.text_quality import clean_documents
+from cargolake.llm.text_quality import LineRules, clean_documents
+
+
+#: A text stays if its language is at least this probable among those the model knows.
+LEAST_PROBABILITY = 0.5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines and the documents that lose too much by it."""
-    return clean_documents(docs)
+    """Remove bad lines and the documents that lose too much by it.
+
+    Short documents stay if their lines are good, since sequences are packed from several.
+    """
+    return clean_documents(docs, LineRules(min_words=1))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told, by a model trained on the labelled ones.
+    """Write each document's language to ``lang``, and drop those whose language can't be told.
 
-    If none is labelled, every document with a letter stays.
+    The model is trained on the labelled documents, and its finding replaces their labels.
+    If none is labelled, every document with a letter stays, without a language.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(language_id.predicted(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
+    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), language_id.predicted(F.col("text"), model).alias("found"))
+    told = (F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= LEAST_PROBABILITY)
+    changed = {"lang": F.col("found.lang")}
+    return scored.filter(told).select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
