@@ -13,7 +13,6 @@ its words, of which the frequent ones are remembered.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -22,13 +21,14 @@ from math import log2
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.llm.staging import bound_batches
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _MOST_KEPT = 400_000
 
 
@@ -183,4 +183,5 @@ def predicted(text: Column, model: LanguageModel) -> Column:
         for batch in texts:
             yield pd.DataFrame([score(t) for t in batch], columns=["lang", "score"])
 
-    return languages(text)
+    # Else Spark would compute it again for a filter on its result.
+    return languages.asNondeterministic()(text)

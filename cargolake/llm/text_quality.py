@@ -22,8 +22,9 @@ _SYMBOLS = "#*$%&|<>"
 class LineRules:
     """Limits of the line rules and of the document's verdict.
 
-    ``closing``: a line ends like prose if it matches. A line of at least
-    ``long_line`` words may end in any way, since feeds cut paragraphs.
+    ``closing``: a line ends like prose if it matches, in whatever script. A line
+    of at least ``long_line`` words may end in any way, since feeds cut paragraphs;
+    so may one that matches ``unspaced``, in scripts that put no spaces between words.
     ``marks``: signs that separate menu entries, decorate or shout; a line with
     more than ``max_marks`` of them per word is navigation or noise.
     ``boilerplate``: page furniture, matched in lower case; it counts only in
@@ -31,8 +32,9 @@ class LineRules:
     ``max_lost``: largest share of characters a kept document may lose.
     """
 
-    closing: str = r"[.!?…:;][\"'»”’)\]]*\s*$"
+    closing: str = r"[.!?…:;。．！？：；।॥؟؛۔։።፧។၊။][\"'»”’)\]」』】）]*\s*$"
     long_line: int = 8
+    unspaced: str = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{16}"
     marks: str = "#*$%&|<>!?»›"
     max_marks: float = 0.3
     boilerplate: str = (
@@ -56,13 +58,13 @@ def passing_lines(lines: Column, rules: LineRules) -> Column:
 
     def measured(line: Column) -> Column:
         marks = F.length(F.regexp_replace(line, f"[^{rules.marks}]+", ""))
-        return F.struct(line.alias("line"), F.size(F.split(line, " ")).alias("n"), marks.alias("marks"))
+        return F.struct(line.alias("line"), F.size(words_of(line)).alias("n"), marks.alias("marks"))
 
     def passes(x: Column) -> Column:
         line, n = x["line"], x["n"]
-        return (F.trim(line) == "") | (
+        return (n == 0) | (
             (x["marks"] <= rules.max_marks * n)
-            & ((n >= rules.long_line) | line.rlike(rules.closing))
+            & ((n >= rules.long_line) | line.rlike(rules.closing) | line.rlike(rules.unspaced))
             & ((n > rules.boilerplate_words) | ~F.lower(line).rlike(rules.boilerplate))
         )
 

@@ -15,6 +15,7 @@ the files of tasks that finished, so a task that ran twice does no harm.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate
@@ -36,6 +37,11 @@ _MANIFEST = "partition long, name string, width long, documents long, ids long,
 _READ_AT_ONCE = 4096
 
 
+def _opened(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a folder and the path in it. Arrow knows Hadoop's names for S3 only as ``s3``."""
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Tokenize ``documents`` (doc_id, text) and write them to a new ``folder`` in ascending order of doc_id.
 
@@ -50,7 +56,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
         encode = byte_level_ids(tokenizer_path)
         width = encode.dtype.itemsize
         end = end_id.to_bytes(width, "little")
-        store, path = pafs.FileSystem.from_uri(folder)
+        store, path = _opened(folder)
         store.create_dir(path, recursive=True)
         partition = TaskContext.get().partitionId()
         name = f"{partition:06d}-{uuid.uuid4().hex}"
@@ -102,7 +108,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     names = ["doc_id", "start", "n_tokens", "ids_crc32"]
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = pafs.FileSystem.from_uri(folder)
+        store, path = _opened(folder)
         for part in (row for batch in batches for row in batch.to_pylist()):
             file = f"{path}/{part['name']}"
             ids = _integers(store, f"{file}.ids", f"<u{part['width']}")
@@ -119,5 +125,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    files = manifest.repartition(F.col("name"))
+    # One task per file. Spark joins small partitions unless their number is given.
+    files = manifest.repartition(max(1, manifest.count()))
     return files.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids_crc32 long")

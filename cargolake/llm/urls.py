@@ -26,7 +26,7 @@ def canonical_url(url: Column) -> Column:
     are sorted. Null, or without a ``://``: null.
     """
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-    kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(r"^(utm_[^=]*|ref|fbclid|gclid)(=|$)"))
+    kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(r"^(utm_[^=]*|fbclid|gclid)(=|$)"))
     parameters = F.when(query == "", F.lit("")).otherwise(F.array_join(F.array_sort(kept), "&"))
     page = F.concat(F.regexp_replace(url_host(url), r"^www\.", ""), F.regexp_replace(url_path(url), "/+$", ""))
     full = F.when(parameters == "", page).otherwise(F.concat(page, F.lit("?"), parameters))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from collections import Counter
 from importlib.resources import files
 from zlib import crc32
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import tiktoken
@@ -98,6 +101,42 @@ def test_quality_counts_and_cleaning(documents):
     assert kept.columns == documents.columns and {r["doc_id"] for r in kept.collect()} == {1, 2, 8}
 
 
+def test_prose_stays_in_any_script_and_spacing(spark):
+    # Made up: prose in several scripts, prose with tabs between words, and two menus.
+    good = [
+        "जहाज बंदरगाह से निकला।",
+        "船はゆっくりと港を出た。",
+        "船只在清晨离开了旧港口然后沿着海岸向北航行了整整三天",
+        "أبحرت السفينة شمالا؟",
+        "the\tship\tleft\tthe\told\tharbour\tat\tdawn\tand\tsailed",
+    ]
+    bad = ["Home\tNews\tSport", "首页 新闻 体育"]
+    rows = [(i, f"{PROSE}\n{line}\n") for i, line in enumerate(good + bad)]
+    cleaned = judged(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "clean_text").collect()
+    assert {r["doc_id"] for r in cleaned if rows[r["doc_id"]][1] == r["clean_text"]} == set(range(len(good)))
+
+
+def brute_force_counts(text: str | None, min_words: int = 50) -> tuple:
+    """Words, characters in words, symbols, repeated lines, words in repeated windows, and the verdict on them."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = Counter(zip(found, found[1:], found[2:]))
+    repeated = {i + k for i, w in enumerate(zip(found, found[1:], found[2:])) if windows[w] > 1 for k in range(3)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    symbols = sum(c in "#*$%&|<>" for c in text or "")
+    failed = len(found) < min_words or 100 * len(repeated) > 50 * len(found)
+    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+
+def test_quality_counts_match_brute_force(spark, documents):
+    random = np.random.default_rng(5)
+    pieces = ["a", "b", "ship", "*", "漢", " ", "\t", "\n", "\n\n", "\x1c", "\u00a0", "<b>", "𝒳."]
+    texts = [t for _, t in TEXTS] + ["".join(pieces[i] + " " * (i % 2) for i in random.integers(0, 13, n)) for n in range(0, 300, 7)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    got = {r["doc_id"]: tuple(r)[1:] for r in judged(rows).select("row.doc_id", *columns).collect()}
+    assert got == {i: brute_force_counts(text) for i, text in enumerate(texts)}
+
+
 def test_packing_holds_every_token_once(documents):
     tokenizer = load(path("word_bpe_49k.json"))
     rows = pack_documents(documents, path("word_bpe_49k.json")).collect()
@@ -185,7 +224,7 @@ def test_language_of_held_out_texts(spark):
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     score = model.scorer()
     assert score("The weather in the harbour")[0] == "en" and score("Der Hafen und das Wetter")[0] == "de"
-    assert score(None) == score("12 !") == ("und", 0.0)
+    assert score(None) == score("12 !") == score("½ ² ① Ⅷ") == ("und", 0.0)
 
 
 def test_unlabelled_documents_with_letters_stay(spark):
@@ -194,6 +233,31 @@ def test_unlabelled_documents_with_letters_stay(spark):
     assert [r["doc_id"] for r in known_language(spark, docs, "").collect()] == [1]
 
 
+def test_the_language_found_is_stored_and_unclear_texts_go(spark):
+    english, german = "the ship and the harbour with this weather", "das schiff und der hafen mit diesem wetter"
+    rows = [(i, english if i % 2 else german, "en" if i % 2 else "de") for i in range(20)]
+    rows += [(20, "The harbour and the ship.", None), (21, "Das Wetter und der Hafen.", "en"), (22, "½ 12", "en"), (23, None, "de")]
+    docs = spark.createDataFrame([(*r, "mine") for r in rows], "doc_id long, text string, lang string, found string")
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    langs = {r["doc_id"]: r["lang"] for r in kept.collect()}
+    assert set(langs) == set(range(22)) and (langs[20], langs[21]) == ("en", "de")
+
+
+def test_pipeline_goes_from_documents_to_sequences(spark, scratch):
+    junk = "Home | News | Sport | Weather"
+    rows = [(1, LONG, "en"), (2, LONG, "en"), (3, PROSE, None), (4, junk, "en"), (5, None, "en"), (6, "", None)]
+    table = spark.createDataFrame([(*r, "web", len(r[1] or "")) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    table.write.parquet(f"{scratch}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, scratch).collect()
+    assert len({r["doc_id"] for r in pieces} & {1, 2}) == 1 and {r["doc_id"] for r in pieces} - {1, 2} == {3}
+    tokenizer = load(path("word_bpe_49k.json"))
+    ids = tokenizer.encode(LONG, add_special_tokens=False).ids + [1]
+    assert sum(r["length"] for r in pieces if r["doc_id"] != 3) == len(ids)
+    table.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
 def test_texts_cut_at_spaces_keep_the_ids_of_the_whole_text():
     folder = os.environ["TOKENIZER_DIR"]
     # Made up: runs and kinds of white space at which a wrong cut would change the ids.

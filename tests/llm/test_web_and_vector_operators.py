@@ -43,6 +43,13 @@ def test_rules_come_before_the_list_and_the_list_has_no_false_hits(spark):
     assert verdicts[-3] == ("example.org/es/", "block") and verdicts[-4] == ("org/", "allow")
 
 
+def test_parameters_that_name_content_tell_pages_apart(spark):
+    pages = [(1, "http://x.org/f?ref=v1"), (2, "http://x.org/f?ref=v2"), (3, "http://x.org/f?utm_source=a&ref=v1#top")]
+    listed = spark.createDataFrame([("http://x.org/f?ref=v1",)], "url string")
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), listed, ()).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_revisits_of_one_hot_url_find_the_latest_earlier_response(spark):
     def capture(n, minute, kind, tag, url="http://a.org/x"):
         headers = [("ETag", tag), ("Date", str(minute)), ("Server", kind)]
