@@ -27,7 +27,7 @@ def tokenizer(name: str) -> str:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every embedding whose vec_id is divisible by 50."""
     vectors = read_columns(spark, folder, "embeddings", "vec_id", "embedding")
-    return nearest(vectors, F.col("vec_id") % 50 == 0, k=5, factor=1.25)
+    return nearest(vectors, F.col("vec_id") % 50 == 0, k=5, factor=5.0)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

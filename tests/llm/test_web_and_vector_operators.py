@@ -69,3 +69,31 @@ def test_revisits_of_one_hot_url_find_the_latest_earlier_response(spark):
     headers = dict(map(tuple, got[73]["headers"]))
     assert headers == {"Server": "response", "ETag": '"1"', "Date": "73"}
     assert got[1000]["outcome"] == "missing" and got[1001]["outcome"] == "changed"
+
+
+def test_nearest_across_shards_and_lengths(spark):
+    random = np.random.default_rng(4)
+    centres = random.normal(size=(12, 16))
+    vectors = centres[random.integers(0, 12, 1500)] + random.normal(size=(1500, 16)) / 4
+    vectors[400:900] = vectors[3]  # one vector holds a third of all rows
+    short = random.normal(size=(9, 4))  # fewer than are asked for, and too few for a pivot of their own
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(10_000 + i, v.tolist()) for i, v in enumerate(short)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    def found(factor: float) -> dict[int, list[int]]:
+        got = nearest(table, F.col("vec_id") % 50 == 0, 10, factor, shard_vectors=100, block_queries=7).collect()
+        ids: dict[int, list[int]] = {}
+        for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
+            ids.setdefault(r["query_id"], []).append(r["vec_id"])
+        return ids
+
+    expected = {}
+    for first, group in ((0, vectors), (10_000, short)):
+        unit = group / np.linalg.norm(group, axis=1)[:, None]
+        for q in range(0, len(group), 50):
+            cosine = (unit @ unit[q]).round(12)
+            others = sorted((i for i in range(len(group)) if i != q), key=lambda i: (-cosine[i], i))
+            expected[first + q] = [first + i for i in others[:10]]
+    assert found(1.0) == expected
+    relaxed = found(5.0)
+    assert sum(len(set(relaxed[q]) & set(expected[q])) for q in expected) >= 0.9 * sum(map(len, expected.values()))
