@@ -49,8 +49,11 @@ AUDIT = "shipments_duplicates_audit"
 FILES = "shipment_files"
 PUBLISHES = "publishes"
 CUSTOMER_HISTORY = "dim_customer_history"
-#: Partitions of the shipment versions. A table keeps the number that it was created with.
+#: Partitions of the shipment versions: at least so many, and more if the first load has more rows
+#: than these hold. A table keeps the number that it was created with.
 BUCKETS = 32
+_ROWS_PER_BUCKET = 10_000_000
+_MOST_BUCKETS = 8192
 # What names one landed file.
 _FILE = ["ingestion_time", "source_file"]
 # A file's rows are being written, are stored, or were taken back for good.
@@ -262,7 +265,7 @@ class FreightWarehouse:
         cached: list[DataFrame] = []
         try:
             if stored is None:
-                buckets = self.new_buckets
+                buckets = max(self.new_buckets, min(_MOST_BUCKETS, incoming.count() // _ROWS_PER_BUCKET))
                 changed, rows = set(range(buckets)), self._bucketed(incoming, buckets)
             else:
                 buckets = stored.filter("is_current IS NULL").agg(F.max("line_no")).first()[0]
