@@ -31,6 +31,7 @@ from cargolake.operators.marts import (
     status_count,
 )
 from cargolake.operators.ordering import counted_positions, global_positions, values_at_ranks
+from cargolake.operators.upsert import sent_if_few
 
 UNKNOWN_STATUS = "UNKNOWN"
 
@@ -635,11 +636,11 @@ def robust_outliers(
     joining them back cannot multiply rows. Adds ``median_name`` and
     ``robust_z``.
     """
-    medians = group_medians(df, groups, value, median_name)
+    medians = sent_if_few(group_medians(df, groups, value, median_name).checkpoint())
     deviations = _null_safe_join(df, medians, groups).withColumn(
         "_dev", F.abs(F.col(value) - F.col(median_name))
     )
-    mads = group_medians(deviations, groups, "_dev", "_mad")
+    mads = sent_if_few(group_medians(deviations, groups, "_dev", "_mad").checkpoint())
     scored = (
         _null_safe_join(deviations, mads, groups)
         .filter(F.col("_mad") > 0)

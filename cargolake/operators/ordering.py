@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargolake.operators.upsert import sent_if_few
+
 POSITION = "_position"
 
 
@@ -141,6 +143,7 @@ def counted_positions(df: DataFrame, groups: list[str], value: str, ascending: b
     spans = pos.groupBy(*groups).agg(
         F.min(F.col(POSITION) - F.col("_n")).alias("_before"), F.sum("_n").alias("group_size")
     )
+    spans = sent_if_few(spans.checkpoint())
     last = F.col(POSITION) - F.col("_before")
     same_group = reduce(lambda a, b: a & b, [F.col(f"p.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups])
     return (
