@@ -268,21 +268,21 @@ def lost_values(raw: DataFrame, table_name: str) -> DataFrame:
     versions = raw.filter(record != "").select(
         record.alias("record_id"), F.struct(*ARRIVAL_ORDER).alias("arrival"), *columns
     )
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    cells = versions.select(
-        "record_id", "arrival", F.expr(f"stack({len(columns)}, {pairs}) as (column_name, {VALUE})")
-    )
-    value = F.col(VALUE)
-    readable = (
-        F.when(F.col("column_name") == "shipment_date", parse_date(value).isNotNull())
-        .when(F.col("column_name").isin("freight_cost_usd", "weight_kg"), F.coalesce(_usable_amount(value), F.lit(False)))
-        .otherwise(True)
-    )
-    usable = F.coalesce(F.trim(value) != "", F.lit(False)) & readable
+
+    def usable(c: str) -> Column:
+        filled = F.coalesce(F.trim(c) != "", F.lit(False))
+        if c == "shipment_date":
+            return filled & parse_date(F.col(c)).isNotNull()
+        return filled & F.coalesce(_usable_amount(F.col(c)), F.lit(False)) if c in ("freight_cost_usd", "weight_kg") else filled
+
+    # A version is shuffled once for all its columns.
+    seen = [F.max(F.when(usable(c), F.struct("arrival", F.col(c).alias(VALUE)))).alias(f"_seen{i}") for i, c in enumerate(columns)]
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"_seen{i}").alias("seen")) for i, c in enumerate(columns)]
     lost = (
-        cells.groupBy("record_id", "column_name")
-        .agg(F.max(F.when(usable, F.struct("arrival", VALUE))).alias("seen"), F.max("arrival").alias("newest"))
-        .filter(F.col("seen.arrival") < F.col("newest"))
+        versions.groupBy("record_id")
+        .agg(*seen, F.max("arrival").alias("newest"))
+        .select("record_id", F.explode(F.filter(F.array(*cells), lambda c: c["seen"]["arrival"] < F.col("newest"))).alias("_cell"))
+        .select("record_id", "_cell.*")
     )
     later = F.expr("l.record_id = v.record_id AND v.arrival > l.seen.arrival")
     return (
