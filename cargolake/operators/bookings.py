@@ -96,16 +96,20 @@ def consolidated_shipments(fact: DataFrame, days: int = 3) -> DataFrame:
         F.collect_set("carrier_id").alias("carriers"),
     )
     opened = F.element_at(F.col("opened"), -1)
-    dates = daily.groupBy(*_LANE).agg(F.array_sort(F.collect_list("shipment_date")).alias("dates"))
+    # A lane's calendar stays together from here on, so its days are shuffled only once more.
+    lanes = daily.groupBy(*_LANE).agg(F.collect_list(F.struct("shipment_date", "n", "cost", "carriers")).alias("days"))
     span = F.make_dt_interval(days=F.lit(days))
 
     def step(opens, date):
         is_new = (F.size(opens) == 0) | (date > F.try_element_at(opens, F.lit(-1)) + span)
         return F.when(is_new, F.concat(opens, F.array(date))).otherwise(opens)
 
-    opens = dates.select(*_LANE, F.aggregate("dates", F.array().cast("array<timestamp>"), step).alias("opened"))
+    dates = F.array_sort(F.col("days.shipment_date"))
+    opens = F.aggregate(dates, F.array().cast("array<timestamp>"), step).alias("opened")
     consignments = (
-        daily.join(opens, _LANE)
+        lanes.select(*_LANE, opens, "days")
+        .select(*_LANE, "opened", F.explode("days").alias("day"))
+        .select(*_LANE, "opened", "day.*")
         .withColumn("opened", F.filter("opened", lambda first: first <= F.col("shipment_date")))
         .groupBy(*_LANE, opened.alias("first_date"))
         .agg(
