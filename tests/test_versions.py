@@ -40,3 +40,13 @@ def test_rows_are_shuffled_once(spark):
     prepared = flag_newest(_rows(spark)[1], "id", "bucket", 4)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
     assert prepared.count("Exchange ") == 1
+
+
+def test_every_task_gets_an_even_share_of_one_partition(spark):
+    at = dt.datetime(2024, 1, 1)
+    ids = spark.range(8000).select(F.format_string("S%d", "id").alias("id"), F.lit(1).alias("v"))
+    rows = ids.select("*", *[F.lit(at).alias(c) for c in ("ingestion_time", "file_modified")], F.lit("f").alias("source_file"), F.lit(1).alias("line_no"))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(4)).cast("int"))
+    tasks = flag_newest(rows, "id", "bucket", 4).groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("bucket"), F.count("*")).collect()
+    assert {r[1] for r in tasks} == {1}
+    assert max(r[2] for r in tasks) < 1.3 * 8000 / len(tasks)
