@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cargolake.operators.versions import flag_newest
+from cargolake.operators.versions import flag_newest, row_hashes
 
 SCHEMA = "id string, v int, ingestion_time timestamp, file_modified timestamp, source_file string, line_no int, bucket int"
 
@@ -50,3 +50,10 @@ def test_every_task_gets_an_even_share_of_one_partition(spark):
     tasks = flag_newest(rows, "id", "bucket", 4).groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("bucket"), F.count("*")).collect()
     assert {r[1] for r in tasks} == {1}
     assert max(r[2] for r in tasks) < 1.3 * 8000 / len(tasks)
+
+
+def test_row_hashes_tell_rows_apart_by_value_and_place(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", "a"), (None, None), ("a", None)], "x string, y string")
+    found = [tuple(r) for r in rows.select(*row_hashes(["x", "y"])).collect()]
+    assert found[0] == found[4]
+    assert len({h for h, _ in found}) == len({h for _, h in found}) == 4

@@ -329,3 +329,5 @@ def test_a_second_session_finds_and_extends_the_tables(spark, scratch, two_drops
     assert tuple(second.sql(sql).first()) == (8, 392.25)
     changes = {r["table_name"]: tuple(r)[1:] for r in wh.publish_changes(before=1).collect()}
     assert changes["base"] == (7, 8, 6) and changes["daily_shipments"] == (3, 3, 1)
+    plan = wh.publish_changes(before=1)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_hash" in plan and "hashpartitioning(shipment" not in plan
