@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cargolake.functions.money import merged_money, money_parts
 from cargolake.operators.marts import DELIVERED
 from cargolake.operators.ordering import values_at_ranks
+from cargolake.operators.upsert import sent_if_few
 from cargolake.operators.versions import ARRIVAL_ORDER
 
 KEY = "shipment_id"
@@ -62,9 +63,15 @@ _SAME_BOOKING = [
 
 
 def suspected_double_bookings(fact: DataFrame) -> DataFrame:
-    """Dated shipments with a cost that another id repeats in customer, product, carrier, ports, date and cost."""
+    """Dated shipments with a cost that another id repeats in customer, product, carrier, ports, date and cost.
+
+    Most shipments share the hash of these values with no other. Only the rest are
+    compared by the values themselves, so few whole rows are shuffled.
+    """
     known = fact.filter(F.col(KEY).isNotNull() & F.col("shipment_date").isNotNull() & (F.col("freight_cost_usd") > 0))
-    shipments = known.select(KEY, *_SAME_BOOKING)
+    hashed = known.select(KEY, *_SAME_BOOKING, F.xxhash64(*_SAME_BOOKING).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash")
+    shipments = hashed.join(sent_if_few(repeated.checkpoint()), "_hash", "left_semi").drop("_hash")
     groups = (
         shipments.groupBy(*_SAME_BOOKING)
         .agg(F.min(KEY).alias("first_id"), F.count(F.lit(1)).alias("bookings"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cargolake.operators.analytics import robust_outliers
-from cargolake.operators.bookings import consolidated_shipments
+from cargolake.operators.bookings import consolidated_shipments, suspected_double_bookings
 from cargolake.operators.cleanse import FACT_COLUMNS
 from cargolake.operators.quality import lost_values
 from tests.test_warehouse import RAW_SCHEMA
@@ -33,3 +33,13 @@ def test_outliers_do_not_shuffle_rows_to_their_medians(spark):
     found = robust_outliers(rows, ["g"], "v", "median")
     assert "SortMergeJoin" not in _plan(found) and "BroadcastHashJoin" in _plan(found)
     assert [(r["v"], r["median"]) for r in found.collect()] == [(90.0, 3.5)]
+
+
+def test_only_repeated_bookings_are_shuffled_whole(spark):
+    rows = [(f"S{i}", "c", "p", "r", None, "b", "2024-01-01", float(max(i, 2))) for i in range(1, 6)]
+    columns = "shipment_id string, customer_id string, product_id string, carrier_id string, origin_port string, destination_port string, shipment_date string, freight_cost_usd double"
+    fact = spark.createDataFrame(rows, columns).withColumn("shipment_date", F.to_timestamp("shipment_date"))
+    found = suspected_double_bookings(fact)
+    # Both sides of the comparison pass over shipments that no other resembles.
+    assert _plan(found).count("LeftSemi") == 2
+    assert sorted(tuple(r)[:3] for r in found.collect()) == [("S1", "S1", 2), ("S2", "S1", 2)]
